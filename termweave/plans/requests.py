@@ -59,3 +59,56 @@ def query_terms(log: DataFrame) -> DataFrame:
     return reqs.select("request_id", F.posexplode(query_words("query")).alias("p", "word")).select(
         "request_id", (F.col("p") + 1).cast("int").alias("word_pos"), "word"
     )
+
+
+def search_request_validation_job(spark, tables_dir: str) -> DataFrame:
+    """Every distinct request classified as valid or rejected with a reason; the
+    valid and the rejected requests are stored separately."""
+    from termweave.sources import store
+    from termweave.sources.tables import read_table
+
+    checked = validate_requests(read_table(spark, tables_dir, "search_log"))
+    out = store.new_run_dir(spark, "request_validation")
+    checked.write.mode("overwrite").partitionBy("valid").parquet(out)
+    return spark.read.parquet(out).select("request_id", "copies", "valid", "reason")
+
+
+def query_terms_job(spark, tables_dir: str) -> DataFrame:
+    """The words of every logged request, as the scorer matches them."""
+    from termweave.sources.tables import read_table
+
+    return query_terms(read_table(spark, tables_dir, "search_log"))
+
+
+def merge_requests(spark, batch: DataFrame, table: str) -> DataFrame:
+    """Merge delivered requests into the stored request table keyed by request_id.
+
+    Rows already stored win, so merging the same rows again, or in another
+    order or batch split, changes nothing. The merged table is published as a
+    new version; a stop before the switch leaves the old version current.
+    """
+    from termweave.sources import store
+
+    incoming = batch.dropDuplicates(["request_id"]).select(
+        "request_id", "user_token", "issued_at", "received_at", "query", "k"
+    )
+    current = store.current_version(spark, table)
+    if current is None:
+        merged = incoming
+    else:
+        stored = spark.read.parquet(current)
+        merged = stored.unionByName(incoming.join(stored.select("request_id"), "request_id", "left_anti"))
+    store.publish(spark, merged, table, sort_by=["request_id"])
+    return store.read_current(spark, table)
+
+
+def search_log_ingest_job(spark, tables_dir: str) -> DataFrame:
+    """Merge the whole request log into a stored request table, twice over, to show
+    the merge is idempotent under redelivery."""
+    from termweave.sources import store
+    from termweave.sources.tables import read_table
+
+    log = read_table(spark, tables_dir, "search_log")
+    table = f"{store.new_run_dir(spark, 'requests')}/requests"
+    merge_requests(spark, log, table)
+    return merge_requests(spark, log, table)
