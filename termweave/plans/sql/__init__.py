@@ -18,6 +18,14 @@ def macros() -> str:
     return (HERE / "_macros.sql").read_text()
 
 
+def query_sql(name: str) -> str:
+    """The reference SQL of one query, without the macros."""
+    return (HERE / f"{name}.sql").read_text()
+
+
 def reference_sql() -> dict[str, str]:
-    """Query name → SQL text, for every reference SQL file."""
-    return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql")) if not p.stem.startswith("_")}
+    """Query name → runnable SQL text: the macro definitions, then the query."""
+    head = macros()
+    return {
+        p.stem: head + "\n" + p.read_text() for p in sorted(HERE.glob("*.sql")) if not p.stem.startswith("_")
+    }
