@@ -81,7 +81,7 @@ def classify_score_lines(exports: DataFrame, lower_ids: bool = False) -> DataFra
     line = F.col("line")
     parts = F.split(line, "\t", -1)
     doc = parts.getItem(0)
-    score = parse_number(F.element_at(parts, 2))
+    score = parse_number(F.try_element_at(parts, F.lit(2)))
     ok = (F.size(parts) == 2) & (doc != "") & score.isNotNull()
     status = F.when(line == "", F.lit("empty")).when(ok, F.lit("valid")).otherwise(F.lit("bad"))
     doc_id = F.lower(doc) if lower_ids else doc
