@@ -28,6 +28,13 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point reliable DataFrame checkpoints at the shared work folder when the
+    context has no checkpoint folder yet."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/termweave/checkpoints")
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job."""
     return f"{work_root(spark)}/termweave/{job}/{time.strftime('%Y%m%d-%H%M%S')}-{uuid.uuid4().hex[:12]}"
