@@ -9,7 +9,7 @@ so a question matching most documents is still ranked by many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termweave.operators.scoring import (
@@ -21,7 +21,10 @@ from termweave.operators.scoring import (
     top_k,
     top_k_per_group,
 )
-from termweave.plans.indexing import documents_index, stored_index
+from termweave.operators.scoring import split_query
+from termweave.operators.weighting import document_terms, log_tf, term_counts, weights
+from termweave.plans.indexing import spread, stored_index
+from termweave.sources.corpus import table_documents
 from termweave.plans.requests import valid_requests
 from termweave.sources import store
 from termweave.sources.tables import read_table
@@ -43,8 +46,6 @@ def ranked_as_written(index: DataFrame, query: str, limit: int) -> DataFrame:
     documents (smallest doc_ids), then number them best first."""
     scores = score_query(index, query).select("doc_id", rounded("score").alias("score"))
     kept = limit_per_score(scores, limit, ["score"], [F.asc("doc_id")])
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.desc("score"), F.asc("doc_id"))
     return kept.select(F.row_number().over(w).cast("int").alias("position"), "doc_id", "score")
 
@@ -59,23 +60,46 @@ def question_scores(index: DataFrame, questions: DataFrame) -> DataFrame:
     return relevance_score(matches, keys=("qkey",))
 
 
+# Questions asking for at most this many results are ranked with a literal
+# per-group limit, which Spark applies inside every partition before the shuffle.
+LITERAL_LIMIT = 100
+
+
+def rank_questions(scores: DataFrame, questions: DataFrame) -> DataFrame:
+    """``(qkey, rank, doc_id, score)``: the ``kmax`` best documents per question.
+
+    Most questions ask for a handful of results; they are ranked under a literal
+    limit so each partition forwards at most ``LITERAL_LIMIT`` rows per question.
+    The few questions asking for more go through a salted two-pass top-k, so a
+    question that matches most documents is still ranked by many tasks.
+    """
+    order = [F.desc("score"), F.asc("doc_id")]
+    small = questions.where(F.col("kmax") <= LITERAL_LIMIT).select("qkey")
+    large = questions.where(F.col("kmax") > LITERAL_LIMIT)
+    w = Window.partitionBy("qkey").orderBy(*order)
+    ranked_small = (
+        scores.join(small, "qkey", "left_semi")
+        .withColumn("rank", F.row_number().over(w).cast("int"))
+        .where(F.col("rank") <= LITERAL_LIMIT)
+    )
+    ranked_large = top_k_per_group(
+        scores.join(large, "qkey"), ["qkey"], order, F.col("kmax"), salt_col="doc_id"
+    ).drop("kmax")
+    return ranked_small.unionByName(ranked_large).select("qkey", "rank", "doc_id", "score")
+
+
 def answer_requests(index: DataFrame, requests: DataFrame) -> DataFrame:
     """``(request_id, rank, doc_id, score)``: ranked top-k for every valid request.
 
-    ``requests`` must carry ``request_id, qkey, k``.
+    ``requests`` must carry ``request_id, qkey, k``. Each distinct question is
+    scored and ranked once, then fanned out to its requests.
     """
     questions = requests.groupBy("qkey").agg(F.max("k").alias("kmax"))
     scores = question_scores(index, questions).select("qkey", "doc_id", rounded("score").alias("score"))
-    ranked = top_k_per_group(
-        scores.join(questions, "qkey"),
-        ["qkey"],
-        [F.desc("score"), F.asc("doc_id")],
-        F.col("kmax"),
-        salt_col="doc_id",
-    )
+    ranked = rank_questions(scores, questions)
     return (
         requests.select("request_id", "qkey", "k")
-        .join(ranked.select("qkey", "rank", "doc_id", "score"), "qkey")
+        .join(ranked, "qkey")
         .where(F.col("rank") <= F.col("k"))
         .select("request_id", "rank", "doc_id", "score")
     )
@@ -84,11 +108,24 @@ def answer_requests(index: DataFrame, requests: DataFrame) -> DataFrame:
 # Jobs over a folder of input tables -------------------------------------------------
 
 
+def query_postings(documents: DataFrame, n_docs: DataFrame, query: str) -> DataFrame:
+    """Index rows ``(term, doc_id, weight)`` of the query's words only, computed
+    straight from the documents in one plan.
+
+    Occurrences of other terms are dropped right after tokenizing, before any
+    counting or shuffle, so this costs one pass over the text and no index build.
+    """
+    words = sorted(set(split_query(query)))
+    occurrences = document_terms(spread(documents.select("doc_id", "body")), per_line=True)
+    counts = term_counts(occurrences.where(F.col("term").isin(words)))
+    return weights(log_tf(counts), n_docs)
+
+
 def documents_top5_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five documents of the shared documents table that best match a fixed query."""
-    out = store.new_run_dir(spark, "documents_index")
-    index = documents_index(spark, read_table(spark, tables_dir, "documents"), out)
-    return ranked_search(index, DEFAULT_QUERY, 5)
+    docs = table_documents(read_table(spark, tables_dir, "documents"))
+    n_docs = docs.agg(F.count(F.lit(1)).alias("n_docs"))
+    return ranked_search(query_postings(docs, n_docs, DEFAULT_QUERY), DEFAULT_QUERY, 5)
 
 
 def score_documents_job(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY) -> DataFrame:
@@ -132,10 +169,17 @@ def relevance_score_job(spark: SparkSession, tables_dir: str, query: str = DEFAU
 def batch_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked top-k documents for every valid logged request, written per request."""
     index = stored_index(spark, tables_dir)
-    requests = valid_requests(read_table(spark, tables_dir, "search_log"))
-    out = f"{store.new_run_dir(spark, 'batch_search')}/results"
-    store.write_parquet(answer_requests(index, requests), out, sort_by=["request_id", "rank"])
-    return spark.read.parquet(out)
+    run = store.new_run_dir(spark, "batch_search")
+    requests = stored_requests(spark, read_table(spark, tables_dir, "search_log"), f"{run}/requests")
+    store.write_parquet(answer_requests(index, requests), f"{run}/results", sort_by=["request_id", "rank"])
+    return spark.read.parquet(f"{run}/results")
+
+
+def stored_requests(spark: SparkSession, log: DataFrame, path: str) -> DataFrame:
+    """Valid distinct requests with their question key, written once and read
+    back, so the log is deduplicated once however often the plan reads it."""
+    store.write_parquet(valid_requests(log).select("request_id", "query", "k", "qkey"), path)
+    return spark.read.parquet(path)
 
 
 def lookup_postings(index: DataFrame, words: list[str]) -> DataFrame:
