@@ -50,14 +50,27 @@ def ranked_as_written(index: DataFrame, query: str, limit: int) -> DataFrame:
     return kept.select(F.row_number().over(w).cast("int").alias("position"), "doc_id", "score")
 
 
+QUESTION_ID = ["qa", "qb"]
+
+
+def with_question_id(questions: DataFrame) -> DataFrame:
+    """Add a 128-bit question id (two independent 64-bit hashes of ``qkey``).
+
+    Scoring groups millions of (question, document) rows; grouping on two longs
+    instead of the question text keeps each shuffled row small however long the
+    query is.
+    """
+    return questions.withColumn("qa", F.xxhash64("qkey")).withColumn("qb", F.xxhash64("qkey", F.lit(1)))
+
+
 def question_scores(index: DataFrame, questions: DataFrame) -> DataFrame:
-    """``(qkey, doc_id, score)`` for many questions, each a space-joined word list.
+    """``(qa, qb, doc_id, score)`` for many questions, each a space-joined word list.
 
     A repeated word appears once per repeat and so adds its weight again.
     """
-    words = questions.select("qkey", F.explode(F.split("qkey", " ", -1)).alias("term"))
+    words = with_question_id(questions).select(*QUESTION_ID, F.explode(F.split("qkey", " ", -1)).alias("term"))
     matches = words.join(index.select("term", "doc_id", "weight"), "term")
-    return relevance_score(matches, keys=("qkey",))
+    return relevance_score(matches, keys=tuple(QUESTION_ID))
 
 
 # Questions asking for at most this many results are ranked with a literal
@@ -66,7 +79,7 @@ LITERAL_LIMIT = 100
 
 
 def rank_questions(scores: DataFrame, questions: DataFrame) -> DataFrame:
-    """``(qkey, rank, doc_id, score)``: the ``kmax`` best documents per question.
+    """``(qa, qb, rank, doc_id, score)``: the ``kmax`` best documents per question.
 
     Most questions ask for a handful of results; they are ranked under a literal
     limit so each partition forwards at most ``LITERAL_LIMIT`` rows per question.
@@ -74,18 +87,18 @@ def rank_questions(scores: DataFrame, questions: DataFrame) -> DataFrame:
     question that matches most documents is still ranked by many tasks.
     """
     order = [F.desc("score"), F.asc("doc_id")]
-    small = questions.where(F.col("kmax") <= LITERAL_LIMIT).select("qkey")
-    large = questions.where(F.col("kmax") > LITERAL_LIMIT)
-    w = Window.partitionBy("qkey").orderBy(*order)
+    small = questions.where(F.col("kmax") <= LITERAL_LIMIT).select(*QUESTION_ID)
+    large = questions.where(F.col("kmax") > LITERAL_LIMIT).select(*QUESTION_ID, "kmax")
+    w = Window.partitionBy(*QUESTION_ID).orderBy(*order)
     ranked_small = (
-        scores.join(small, "qkey", "left_semi")
+        scores.join(small, QUESTION_ID, "left_semi")
         .withColumn("rank", F.row_number().over(w).cast("int"))
         .where(F.col("rank") <= LITERAL_LIMIT)
     )
     ranked_large = top_k_per_group(
-        scores.join(large, "qkey"), ["qkey"], order, F.col("kmax"), salt_col="doc_id"
+        scores.join(large, QUESTION_ID), QUESTION_ID, order, F.col("kmax"), salt_col="doc_id"
     ).drop("kmax")
-    return ranked_small.unionByName(ranked_large).select("qkey", "rank", "doc_id", "score")
+    return ranked_small.unionByName(ranked_large).select(*QUESTION_ID, "rank", "doc_id", "score")
 
 
 def answer_requests(index: DataFrame, requests: DataFrame) -> DataFrame:
@@ -94,12 +107,12 @@ def answer_requests(index: DataFrame, requests: DataFrame) -> DataFrame:
     ``requests`` must carry ``request_id, qkey, k``. Each distinct question is
     scored and ranked once, then fanned out to its requests.
     """
-    questions = requests.groupBy("qkey").agg(F.max("k").alias("kmax"))
-    scores = question_scores(index, questions).select("qkey", "doc_id", rounded("score").alias("score"))
+    questions = with_question_id(requests.groupBy("qkey").agg(F.max("k").alias("kmax")))
+    scores = question_scores(index, questions).select(*QUESTION_ID, "doc_id", rounded("score").alias("score"))
     ranked = rank_questions(scores, questions)
     return (
-        requests.select("request_id", "qkey", "k")
-        .join(ranked, "qkey")
+        with_question_id(requests.select("request_id", "qkey", "k"))
+        .join(ranked, QUESTION_ID)
         .where(F.col("rank") <= F.col("k"))
         .select("request_id", "rank", "doc_id", "score")
     )
