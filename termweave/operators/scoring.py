@@ -134,3 +134,31 @@ def query_word_rows(requests: DataFrame, query_col: str = "query") -> DataFrame:
     return requests.select(
         "*", F.posexplode(query_words(query_col)).alias("_p", "word")
     ).withColumn("word_pos", (F.col("_p") + 1).cast("int")).drop("_p")
+
+
+def number_in_order(rows: DataFrame, group: list[str], order: list[Column], name: str = "position") -> DataFrame:
+    """Number rows 1..n within each group in the given order, without sending a
+    group to one task.
+
+    Rows are range-partitioned on (group, order) and sorted within partitions,
+    so each partition holds a contiguous slice of every group's order. A row's
+    position is its offset inside its partition's slice plus the sizes of the
+    same group's slices in earlier partitions; those sizes form a small table
+    of one row per (partition, group). ``order`` must be a total order within a
+    group (end it with a unique key), so recomputation numbers rows identically.
+    """
+    keys = [F.col(g) for g in group] + list(order)
+    tagged = (
+        rows.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_local", F.monotonically_increasing_id() - F.col("_pid").cast("bigint") * (1 << 33))
+    )
+    pieces = tagged.groupBy("_pid", *group).agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return (
+        tagged.join(offsets, ["_pid", *group])
+        .withColumn(name, (F.col("_before") + F.col("_local") - F.col("_first") + 1).cast("bigint"))
+        .drop("_pid", "_local", "_first", "_n", "_before")
+    )

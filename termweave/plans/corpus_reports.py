@@ -1,8 +1,8 @@
 """Views of the plain-text corpus and its index: steps of the indexing path,
 size profiles, keyword lists and duplicate files.
 
-These are read-only reports; they compute the index lazily in the same plan
-rather than storing it.
+These are read-only reports. They compute the index in their own plan, with
+the tf rows checkpointed once, rather than publishing a stored index.
 """
 
 from __future__ import annotations
@@ -20,12 +20,18 @@ from termweave.operators.weighting import (
     weights,
 )
 from termweave.plans.indexing import corpus, corpus_counts, spread
+from termweave.sources import store
 from termweave.sources.corpus import corpus_size, scan_text
 
 
 def corpus_index(documents: DataFrame) -> DataFrame:
-    """``(term, doc_id, weight)`` of a corpus, computed in the same plan."""
-    return weights(log_tf(corpus_counts(documents)), corpus_size(documents))
+    """``(term, doc_id, weight)`` of a corpus.
+
+    The tf rows feed both the document frequencies and the join, so they are
+    computed once into the checkpoint folder rather than tokenizing twice.
+    """
+    tf = store.materialize(log_tf(corpus_counts(documents)))
+    return weights(tf, corpus_size(documents))
 
 
 def scan_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from termweave.functions.text import base_name
 from termweave.operators.weighting import (
+    doc_frequency,
     document_terms,
     idf,
     log_tf,
@@ -184,7 +185,5 @@ def index_mixed_corpus_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tfidf_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every posting with its tf, its term's idf and the product."""
     docs = corpus(spark, tables_dir)
-    tf = log_tf(corpus_counts(docs))
-    from termweave.operators.weighting import doc_frequency
-
+    tf = store.materialize(log_tf(corpus_counts(docs)))
     return tfidf(tf, idf(doc_frequency(tf), corpus_size(docs)))

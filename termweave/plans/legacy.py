@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termweave.functions.text import java_double_string
-from termweave.operators.scoring import rounded, split_query
+from termweave.operators.scoring import number_in_order, rounded, split_query
 from termweave.operators.weighting import idf_expr, log_tf
 from termweave.plans.corpus_reports import corpus_index
 from termweave.plans.indexing import corpus, corpus_counts
@@ -57,9 +57,13 @@ def read_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sort_by_score(scores: DataFrame) -> DataFrame:
     """``(run, position, doc_id, score)``: each run best first, ties by doc_id,
-    then by where the line was stored."""
-    w = Window.partitionBy("run").orderBy(F.desc("score"), F.asc("doc_id"), F.asc("export_path"), F.asc("line_no"))
-    return scores.select("run", F.row_number().over(w).cast("bigint").alias("position"), "doc_id", "score")
+    then by where the line was stored.
+
+    Positions are computed from a range-partitioned sort, so a run of any size
+    is numbered by many tasks.
+    """
+    order = [F.desc("score"), F.asc("doc_id"), F.asc("export_path"), F.asc("line_no")]
+    return number_in_order(scores, ["run"], order).select("run", "position", "doc_id", "score")
 
 
 def sort_by_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:

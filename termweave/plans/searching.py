@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from termweave.operators.scoring import (
     limit_per_score,
     match_postings,
+    number_in_order,
     relevance_score,
     rounded,
     score_query,
@@ -46,8 +47,8 @@ def ranked_as_written(index: DataFrame, query: str, limit: int) -> DataFrame:
     documents (smallest doc_ids), then number them best first."""
     scores = score_query(index, query).select("doc_id", rounded("score").alias("score"))
     kept = limit_per_score(scores, limit, ["score"], [F.asc("doc_id")])
-    w = Window.orderBy(F.desc("score"), F.asc("doc_id"))
-    return kept.select(F.row_number().over(w).cast("int").alias("position"), "doc_id", "score")
+    numbered = number_in_order(kept, [], [F.desc("score"), F.asc("doc_id")])
+    return numbered.select(F.col("position").cast("int").alias("position"), "doc_id", "score")
 
 
 QUESTION_ID = ["qa", "qb"]

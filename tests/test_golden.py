@@ -203,3 +203,21 @@ def test_text_export_round_trip(spark):
     got = {r.term: r.value for r in back.collect()}
     assert all(got[f"t{i}"] == v for i, v in enumerate(values))
     assert all(math.isfinite(v) for v in got.values())
+
+
+def test_number_in_order_matches_row_number(spark):
+    from pyspark.sql import Window
+
+    from termweave.operators.scoring import number_in_order
+
+    # Made-up scores: one group holds most rows, scores repeat, ids break ties.
+    rows = [("hot" if i % 10 else f"g{i % 7}", float((i * 7919) % 97), f"d{i:05d}") for i in range(6000)]
+    df = spark.createDataFrame(rows, "grp string, score double, doc string").repartition(5)
+    order = [F.desc("score"), F.asc("doc")]
+    got = {(r.grp, r.doc): r.position for r in number_in_order(df, ["grp"], order).collect()}
+    w = Window.partitionBy("grp").orderBy(*order)
+    want = {(r.grp, r.doc): r.p for r in df.withColumn("p", F.row_number().over(w)).collect()}
+    assert got == want
+    whole = {r.doc: r.position for r in number_in_order(df, [], order).collect()}
+    w_all = Window.orderBy(*order)
+    assert whole == {r.doc: r.p for r in df.withColumn("p", F.row_number().over(w_all)).collect()}
