@@ -14,19 +14,20 @@ from pyspark.sql import functions as F
 
 from termweave.plans import request_windows
 from termweave.plans.changes import (
+    STATE_SCHEMA,
     apply_changes,
+    as_state_rows,
+    build_maintained_index,
+    current_state,
     distinct_changes,
     incremental_index_update,
-    listing_state,
     merge_state,
-    as_state_rows,
-    present,
+    overlay,
 )
-from termweave.plans.indexing import build_index_from_counts, corpus_counts, json_counts, stored_index
+from termweave.plans.indexing import json_counts, stored_index
 from termweave.plans.requests import valid_requests
 from termweave.plans.searching import answer_requests
 from termweave.sources import store
-from termweave.sources.corpus import corpus_documents, corpus_size
 from termweave.sources.feeds import json_quarantine
 from termweave.sources.tables import (
     CORPUS_CHANGES,
@@ -93,16 +94,19 @@ def streaming_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_stream(
     spark: SparkSession, files: DataFrame, changes_path: str, run: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Keep the latest state of every path as changes stream in, out of order."""
-    table = f"{run}/snapshot"
+    """Keep the latest state of every path as changes stream in, out of order.
+
+    Each batch merges into the stored change state (latest change per path);
+    the snapshot is the listing overlaid with it.
+    """
+    table = f"{run}/changes"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_changes(spark, table, files, batch, batch_id=batch_id)
+        apply_changes(spark, table, batch, batch_id=batch_id)
 
     stream = read_stream(spark, changes_path, CORPUS_CHANGES, max_files_per_trigger)
     run_to_end(stream, on_batch, f"{run}/_checkpoint")
-    current = store.current_version(spark, table)
-    return present(spark.read.parquet(current) if current else listing_state(files))
+    return overlay(files, current_state(spark, table))
 
 
 def streaming_corpus_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,23 +121,21 @@ def index_maintenance_stream(
 ) -> DataFrame:
     """Keep a stored index equal to a rebuild of the changing corpus.
 
-    Per batch: the merged snapshot is written as an uncommitted version, the
-    index is brought up to it (re-tokenizing touched documents only), and only
-    then is the snapshot version committed. A batch re-run after a stop starts
-    from the last committed snapshot and recomputes the same index.
+    Per batch: the merged change state is written as an uncommitted version,
+    the index is brought up to it (tokenizing only the bodies of moved paths),
+    and only then is the change state committed. A batch re-run after a stop
+    starts again from the last committed state and produces the same index.
     """
-    table = f"{run}/snapshot"
+    table = f"{run}/changes"
     if store.current_version(spark, f"{run}/index") is None:
-        docs = corpus_documents(files)
-        build_index_from_counts(spark, corpus_counts(docs), corpus_size(docs), run)
+        build_maintained_index(spark, run, files)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        current = store.current_version(spark, table)
-        old_state = spark.read.parquet(current) if current else listing_state(files)
+        old_state = current_state(spark, table)
         merged = merge_state(old_state, as_state_rows(distinct_changes(batch).where("valid")))
         version = store.new_version_path(table)
         store.write_parquet(merged, version, mode="errorifexists", sort_by=["path"])
-        incremental_index_update(spark, run, present(old_state), present(spark.read.parquet(version)))
+        incremental_index_update(spark, run, files, old_state, spark.read.schema(STATE_SCHEMA).parquet(version))
         store.commit_version(spark, table, version)
 
     stream = read_stream(spark, changes_path, CORPUS_CHANGES, max_files_per_trigger)

@@ -68,7 +68,7 @@ def test_snapshot_stream_out_of_order(spark, sf001, tmp_path):
     stage(spark, parts, source)
     run = store.new_run_dir(spark, "test_snapshot")
     got = rows_of_spark(jobs.snapshot_stream(spark, files, source, run, max_files_per_trigger=1))
-    want = rows_of_spark(changes.present(changes.snapshot_state(files, feed)))
+    want = rows_of_spark(changes.snapshot(files, feed))
     assert got == want
 
 
@@ -80,7 +80,7 @@ def test_index_maintenance_stream(spark, sf001, tmp_path):
     stage(spark, parts, source)
     run = store.new_run_dir(spark, "test_index_stream")
     got = rows_of_spark(jobs.index_maintenance_stream(spark, files, source, run, max_files_per_trigger=1))
-    snapshot = changes.present(changes.snapshot_state(files, feed))
+    snapshot = changes.snapshot(files, feed)
     rebuilt = indexing.build_index(spark, indexing.corpus_documents(snapshot), store.new_run_dir(spark, "rebuild"))
     assert got == rows_of_spark(rebuilt.select("term", "doc_id", "weight"))
 
