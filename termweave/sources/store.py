@@ -72,9 +72,10 @@ def check_no_overlap(spark: SparkSession, output: str, inputs: list[str]) -> Non
             raise ValueError(f"output {output} overlaps input {path}")
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", sort_by: list[str] | None = None) -> None:
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", sort_by: list[str] | None = None) -> None:
     """Write Parquet; ``sort_by`` clusters each file's rows so min/max statistics
-    let readers skip row groups. ``mode='errorifexists'`` fails on an existing path."""
+    let readers skip row groups. By default an existing path is an error; jobs
+    pass ``mode='overwrite'`` only for folders they created in the same run."""
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
     df.write.mode(mode).parquet(path)
