@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termweave.functions.text import java_double_string
 from termweave.operators.scoring import number_in_order, rounded, split_query
 from termweave.operators.weighting import idf_expr, log_tf
 from termweave.plans.corpus_reports import corpus_index
@@ -24,6 +23,7 @@ from termweave.sources.exports import (
     read_scores,
     score_quarantine,
 )
+from termweave.sources.files import posting_lines
 from termweave.sources.tables import read_table
 
 DEFAULT_LIMIT = 1
@@ -170,12 +170,7 @@ def legacy_index_search_job(
 
 def text_export(postings: DataFrame, value_col: str, sep: str = "_") -> tuple[DataFrame, DataFrame]:
     """Split postings into exportable lines and quarantined rows."""
-    bad_doc = F.col("doc_id").contains(sep) | F.col("doc_id").rlike("[\t\r\n]")
-    bad = bad_doc | F.col("term").rlike("[\r\n]")
-    lines = postings.where(~bad).select(
-        F.concat(F.col("term"), F.lit(sep), F.col("doc_id"), F.lit("\t"), java_double_string(value_col)).alias("line")
-    )
-    return lines, postings.where(bad)
+    return posting_lines(postings, value_col, sep)
 
 
 def _export_job(spark: SparkSession, postings: DataFrame, value_col: str, job: str) -> DataFrame:

@@ -12,21 +12,14 @@ from pyspark.sql import functions as F
 from termweave.functions.text import POSTING_INDEX, POSTING_TF, parse_number
 
 
-def classify_posting_lines(exports: DataFrame) -> DataFrame:
-    """Parse every posting export line.
+def parse_posting_lines(lines: DataFrame, kind: Column) -> DataFrame:
+    """Parse posting lines whose export kind ('tf' or 'index') is given by ``kind``.
 
-    Returns ``export_path, line_no, line, run, kind, term, doc_id, value, status``,
-    where status is 'empty', 'bad' or 'valid'. ``kind`` is the 'tf' or 'index'
-    segment of the path and ``run`` the path before it. The separator between
-    term and document is '_' for tf exports and '___' for index exports; a missing
-    (or empty) value reads 0.0; a present value, trimmed of spaces, must be a
-    finite number.
+    Adds ``term, doc_id, value, status``; status is 'empty', 'bad' or 'valid'.
+    The separator between term and document is '_' for tf exports and '___'
+    for index exports; a missing (or empty) value reads 0.0; a present value,
+    trimmed of spaces, must be a finite number.
     """
-    path = F.col("export_path")
-    kind = F.when(path.contains("/tf/"), F.lit("tf")).when(path.contains("/index/"), F.lit("index"))
-    run = F.when(kind == "tf", F.substring_index(path, "/tf/", 1)).when(
-        kind == "index", F.substring_index(path, "/index/", 1)
-    )
     line = F.col("line")
 
     def group(i: int) -> Column:
@@ -37,24 +30,36 @@ def classify_posting_lines(exports: DataFrame) -> DataFrame:
     matched = ((kind == "tf") & line.rlike(POSTING_TF)) | ((kind == "index") & line.rlike(POSTING_INDEX))
     term, doc_id, value_text = group(1), group(2), group(3)
     value = F.when(value_text == "", F.lit(0.0)).otherwise(parse_number(F.trim(value_text)))
-    parsed = exports.select(
-        "export_path",
-        "line_no",
-        "line",
-        run.alias("run"),
-        kind.alias("kind"),
+    parsed = lines.select(
+        "*",
         F.when(matched, term).alias("term"),
         F.when(matched, doc_id).alias("doc_id"),
         F.when(matched, value).alias("value"),
     )
     status = (
         F.when(F.col("line") == "", F.lit("empty"))
-        .when(F.col("kind").isNull() | F.col("value").isNull(), F.lit("bad"))
+        .when(kind.isNull() | F.col("value").isNull(), F.lit("bad"))
         .otherwise(F.lit("valid"))
     )
     return parsed.withColumn("status", status)
 
 
+def classify_posting_lines(exports: DataFrame) -> DataFrame:
+    """Parse every posting export line.
+
+    Returns ``export_path, line_no, line, run, kind, term, doc_id, value, status``.
+    ``kind`` is the 'tf' or 'index' segment of the path and ``run`` the path
+    before it (see ``parse_posting_lines`` for the line format).
+    """
+    path = F.col("export_path")
+    kind = F.when(path.contains("/tf/"), F.lit("tf")).when(path.contains("/index/"), F.lit("index"))
+    run = F.when(kind == "tf", F.substring_index(path, "/tf/", 1)).when(
+        kind == "index", F.substring_index(path, "/index/", 1)
+    )
+    located = exports.select("export_path", "line_no", "line", run.alias("run"), kind.alias("kind"))
+    return parse_posting_lines(located, F.col("kind"))
+
+
 def read_postings(exports: DataFrame) -> DataFrame:
     """Valid postings: ``export_path, line_no, run, kind, term, doc_id, value``.
 
