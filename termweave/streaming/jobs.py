@@ -151,11 +151,24 @@ def streaming_index_maintenance_job(spark: SparkSession, tables_dir: str) -> Dat
     return index_maintenance_stream(spark, files, table_path(tables_dir, "corpus_changes"), run)
 
 
+USER_BUCKETS = 256
+
+
+def _hour_key() -> F.Column:
+    return F.date_format(F.window("issued_at", "1 hour").start, "yyyyMMddHH")
+
+
+def _user_bucket() -> F.Column:
+    return F.lpad(F.pmod(F.xxhash64("user_token"), F.lit(USER_BUCKETS)).cast("string"), 3, "0")
+
+
+# Report: (compute, result keys, storage partition of the requests, finer key
+# that a batch touches inside a partition).
 REPORTS = {
-    "volume": (request_windows.volume, ["window_start"], "hour_key"),
-    "delay": (request_windows.delay, ["window_start"], "hour_key"),
-    "trending": (request_windows.trending, ["window_start"], "hour_key"),
-    "sessions": (request_windows.sessions, ["user_token"], "user_token"),
+    "volume": (request_windows.volume, ["window_start"], _hour_key, []),
+    "delay": (request_windows.delay, ["window_start"], _hour_key, []),
+    "trending": (request_windows.trending, ["window_start"], _hour_key, []),
+    "sessions": (request_windows.sessions, ["user_token"], _user_bucket, ["user_token"]),
 }
 
 
@@ -165,21 +178,22 @@ def request_report_stream(
     """An event-time report over a request-log stream, revised as late rows arrive.
 
     New requests (deduplicated across batches) are stored per batch,
-    partitioned by issue hour. Each batch then recomputes the report for the
-    keys it touched (issue hours, or callers for sessions) from all stored
-    requests of those keys, reading only the matching partitions, and stores the
-    new rows for those keys. Nothing is dropped for lateness.
+    partitioned by issue hour (or, for sessions, by a hash bucket of the
+    caller). Each batch then recomputes the report for the keys it touched from
+    all stored requests of those keys, reading only the touched partitions, and
+    stores the new rows for those keys. Nothing is dropped for lateness.
     """
-    compute, keys, touch = REPORTS[report]
+    compute, keys, partition, narrow = REPORTS[report]
     requests_table, report_table = f"{run}/requests", f"{run}/{report}"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.withColumn("hour_key", F.date_format(F.window("issued_at", "1 hour").start, "yyyyMMddHH"))
-        write_batch(fresh, requests_table, batch_id, partition_by=["hour_key"])
-        stored = spark.read.schema(f"{SEARCH_LOG}, hour_key string, batch string").parquet(requests_table)
-        touched = fresh.select(touch).distinct()
-        affected = stored.join(touched, touch, "left_semi").drop("batch", "hour_key")
-        write_batch(compute(affected), report_table, batch_id)
+        fresh = batch.withColumn("part", partition())
+        write_batch(fresh, requests_table, batch_id, partition_by=["part"])
+        stored = spark.read.schema(f"{SEARCH_LOG}, part string, batch string").parquet(requests_table)
+        affected = stored.join(fresh.select("part").distinct(), "part", "left_semi")
+        if narrow:
+            affected = affected.join(fresh.select(*narrow).distinct(), narrow, "left_semi")
+        write_batch(compute(affected.drop("batch", "part")), report_table, batch_id)
 
     stream = read_stream(spark, log_path, SEARCH_LOG, max_files_per_trigger).dropDuplicates(["request_id"])
     run_to_end(stream, on_batch, f"{run}/_checkpoint")
