@@ -35,12 +35,14 @@ def match_postings(index: DataFrame, spark: SparkSession, query: str | None) ->
     """``(word_pos, term, doc_id, weight)``: every query word paired with its postings.
 
     The distinct words become a pushed-down ``IN`` filter on the index scan, so
-    only the row groups holding those terms are read; the few word rows are then
-    joined back so that a repeated word yields its postings once per repeat.
+    only the row groups holding those terms are read. The word rows, one per
+    word of the query parameter, are broadcast and joined to the matching
+    postings, so a repeated word yields its postings once per repeat; the
+    postings side, which grows with the corpus, is never broadcast.
     """
     words = split_query(query)
     hits = index.where(F.col("term").isin(sorted(set(words)))) if words else index.limit(0)
-    return query_word_table(spark, query).join(F.broadcast(hits), F.col("word") == F.col("term")).select(
+    return hits.join(F.broadcast(query_word_table(spark, query)), F.col("word") == F.col("term")).select(
         "word_pos", "term", "doc_id", "weight"
     )
 
