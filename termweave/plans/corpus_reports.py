@@ -90,18 +90,26 @@ def file_profile(documents: DataFrame) -> DataFrame:
     )
 
 
+def file_lines(documents: DataFrame) -> DataFrame:
+    """Per file: ``doc_id, path, size_bytes, n_lines`` (line splitting only, no tokenizing)."""
+    lines = split_lines(F.coalesce(F.col("body"), F.lit("")))
+    return documents.select("doc_id", "path", "size_bytes", F.size(lines).cast("bigint").alias("n_lines"))
+
+
 def corpus_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row: documents, files, lines, tokens, postings and terms."""
+    """One row: documents, files, lines, tokens, postings and terms.
+
+    The corpus is tokenized once: tokens, postings and terms all come from the
+    term counts, which are checkpointed because three aggregates read them.
+    """
     docs = corpus(spark, tables_dir)
-    files = file_profile(docs).agg(
-        F.count(F.lit(1)).alias("files"), F.sum("n_lines").alias("lines"), F.sum("n_tokens").alias("tokens")
-    )
-    counts = corpus_counts(docs)
+    counts = store.materialize(corpus_counts(docs))
+    files = file_lines(docs).agg(F.count(F.lit(1)).alias("files"), F.sum("n_lines").alias("lines"))
     return files.select(
         corpus_size(docs).scalar().alias("documents"),
         "files",
         F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
-        F.coalesce("tokens", F.lit(0)).cast("bigint").alias("tokens"),
+        F.coalesce(counts.agg(F.sum("cnt")).scalar(), F.lit(0)).cast("bigint").alias("tokens"),
         counts.agg(F.count(F.lit(1))).scalar().alias("postings"),
         doc_frequency(counts).agg(F.count(F.lit(1))).scalar().alias("terms"),
     )
@@ -117,17 +125,27 @@ def collection_term_statistics_job(spark: SparkSession, tables_dir: str) -> Data
 
 
 def document_statistics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Size profile of every document, empty ones included."""
+    """Size profile of every document, empty ones included.
+
+    Paths, lines and bytes come from the files; tokens and distinct terms from
+    one pass of term counts.
+    """
     docs = corpus(spark, tables_dir)
-    per_doc = file_profile(docs).groupBy("doc_id").agg(
+    per_doc = file_lines(docs).groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("n_paths"),
         F.sum("n_lines").cast("bigint").alias("n_lines"),
-        F.sum("n_tokens").cast("bigint").alias("n_tokens"),
         F.sum("size_bytes").cast("bigint").alias("n_bytes"),
     )
-    terms = corpus_counts(docs).groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_terms"))
+    terms = corpus_counts(docs).groupBy("doc_id").agg(
+        F.sum("cnt").cast("bigint").alias("n_tokens"), F.count(F.lit(1)).alias("n_terms")
+    )
     return per_doc.join(terms, "doc_id", "left").select(
-        "doc_id", "n_paths", "n_lines", "n_tokens", F.coalesce("n_terms", F.lit(0)).alias("n_terms"), "n_bytes"
+        "doc_id",
+        "n_paths",
+        "n_lines",
+        F.coalesce("n_tokens", F.lit(0)).cast("bigint").alias("n_tokens"),
+        F.coalesce("n_terms", F.lit(0)).alias("n_terms"),
+        "n_bytes",
     )
 
 
