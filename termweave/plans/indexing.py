@@ -1,8 +1,7 @@
 """Index building: corpus → term counts → tf table → TF-IDF index, stored as Parquet.
 
-The build runs in two stored stages, like the original two-job indexer but with
-typed columns: the tf table is written first and the index is computed from the
-stored tf table. The second stage therefore never re-tokenizes the corpus, and a
+The build runs in two stored stages with typed columns: the tf table is written
+first and the index is computed from the stored tf table. The second stage therefore never re-tokenizes the corpus, and a
 lost executor only repeats work from the last stored stage.
 """
 
