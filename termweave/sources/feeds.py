@@ -14,6 +14,21 @@ from termweave.functions.text import base_name
 
 _RECORD = "struct<text:string,_corrupt_record:string>"
 _OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record"}
+# A JSON number given as the value of a "text" member, captured as written.
+_NUMERIC_TEXT = r'"text"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}]'
+
+
+def _as_written(lowered: F.Column, parsed_text: F.Column) -> F.Column:
+    """The text value with a number spelled as in the line ('1.50' stays '1.50').
+
+    The JSON reader re-spells decimals; the raw spelling is taken only when the
+    line has a single "text" key (so it cannot belong to a nested object) and it
+    denotes the same number the reader parsed.
+    """
+    raw = F.regexp_extract(lowered, _NUMERIC_TEXT, 1)
+    single = F.size(F.regexp_extract_all(lowered, F.lit(r'"text"\s*:'), 0)) == 1
+    same = (raw != "") & single & (raw.try_cast("double") == parsed_text.try_cast("double"))
+    return F.when(same, raw).otherwise(parsed_text)
 
 
 def classify_json_lines(records: DataFrame) -> DataFrame:
@@ -42,7 +57,7 @@ def classify_json_lines(records: DataFrame) -> DataFrame:
         "file_path",
         "line_no",
         "line",
-        F.when(reason.isNull(), F.col("_p.text")).alias("text"),
+        F.when(reason.isNull(), _as_written(F.lower("line"), F.col("_p.text"))).alias("text"),
         reason.alias("reason"),
     )
 

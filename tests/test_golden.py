@@ -221,3 +221,10 @@ def test_number_in_order_matches_row_number(spark):
     whole = {r.doc: r.position for r in number_in_order(df, [], order).collect()}
     w_all = Window.orderBy(*order)
     assert whole == {r.doc: r.p for r in df.withColumn("p", F.row_number().over(w_all)).collect()}
+
+
+def test_json_numbers_keep_their_spelling(spark):
+    lines = ['{"text": 1.50}', '{"text":1e5, "id": 1}', '{"text": 42}', '{"text": "1.50"}', '{"meta": {"text": 7}, "text": 7.0}']
+    records = spark.createDataFrame([("/f/x", i, l) for i, l in enumerate(lines)], "file_path string, line_no bigint, line string")
+    got = [r.text for r in classify_json_lines(records).orderBy("line_no").collect()]
+    assert got == ["1.50", "1e5", "42", "1.50", "7.0"]
