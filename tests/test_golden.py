@@ -141,11 +141,16 @@ def test_json_records(spark):
         ("/f/part1", 5, '[{"text":"z"}]'),
         ("/f/part1", 6, '{"id":2}'),
         ("/f/part1", 7, '{"text":null}'),
+        ("/f/part1", 8, '{"text":"a"} trailing'),
+        ("/f/part1", 9, '"just a string"'),
     ]
     records = spark.createDataFrame(lines, "file_path string, line_no bigint, line string")
     classified = classify_json_lines(records)
     reasons = {r.line_no: r.reason for r in classified.where("file_path = '/f/part1'").collect()}
-    assert reasons == {1: None, 2: None, 3: "malformed", 4: "blank", 5: "not_object", 6: "no_text", 7: "no_text"}
+    assert reasons == {
+        1: None, 2: None, 3: "malformed", 4: "blank", 5: "not_object", 6: "no_text", 7: "no_text",
+        8: "malformed", 9: "not_object",
+    }
     texts = classified.where("reason IS NULL").select("doc_id", F.col("text").alias("body"))
     counts = {(r.doc_id, r.term): r.cnt for r in term_counts(document_terms(texts, per_line=False)).collect()}
     assert counts == {
