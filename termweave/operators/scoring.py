@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termweave.functions.text import query_words
+from termweave.sources import store
 
 SCORE_DECIMALS = 6
 
@@ -150,7 +151,10 @@ def number_in_order(rows: DataFrame, group: list[str], order: list[Column], name
     group (end it with a unique key), so recomputation numbers rows identically.
     """
     keys = [F.col(g) for g in group] + list(order)
-    tagged = (
+    # Partition ids and row ids are only meaningful for one physical layout, and
+    # adaptive execution may coalesce partitions differently for each reader, so
+    # the tagged rows are materialized once and both branches read that copy.
+    tagged = store.materialize(
         rows.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
