@@ -49,17 +49,23 @@ def hash_runs(data: np.ndarray, starts: np.ndarray, value: np.ndarray = BYTE_VAL
     return _mix(hashes)
 
 
-def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word of a text column in order, and for each text the
+def find_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A text column's bytes, where each word starts in them, and for each text the
     index of its first word, followed by the number of words. Null is empty."""
-    data, offsets = text_bytes(pc.ascii_lower(pc.fill_null(texts, "")))
+    data, offsets = text_bytes(pc.fill_null(texts, ""))
     word = ~_SPACE[data]
     start = word.copy()
     start[1:] &= ~word[:-1]
     own = offsets[offsets < len(data)]
     start[own] = word[own]
     starts = np.flatnonzero(start)
-    return hash_runs(data, starts, _WORD_VALUE), np.searchsorted(starts, offsets)
+    return data, starts, np.searchsorted(starts, offsets)
+
+
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word of a text column in order, and each text's first word as in ``find_words``."""
+    data, starts, first = find_words(pc.ascii_lower(texts))
+    return hash_runs(data, starts, _WORD_VALUE), first
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
