@@ -4,14 +4,15 @@ token-group matrix.
 Texts with equal shingle sets are compared once, by the smallest doc_id. The
 others are partitioned into groups of similar texts: all texts whose most shared
 rare shingle is the same come together. The matrix lists which rare shingles
-occur in which groups, so a text visits only groups it can have a partner in.
-There the group's token union bounds the overlap of the text with every member
-at once, and only a group that passes the bound is opened and compared exactly.
-
-No similar pair is missed. Two sets with Jaccard index >= t share one of the first
-``n - ceil(t n) + 1`` shingles in any order that is the same for all texts. The
-order puts frequent shingles last, which only saves work. Groups are split into
-tasks of bounded size, however many texts share a shingle.
+occur in which groups. Counting those that a text shares with a group's union
+bounds its overlap with every member at once, and only groups that pass the bound
+are opened and compared exactly.
+
+No similar pair is missed. Two sets with Jaccard index >= t share at least k of
+their first ``n - ceil(t n) + k`` shingles, in any order that is the same for all
+texts; k grows with the set. The order puts frequent shingles last, which only
+saves work. Groups are split into tasks of bounded size, however many texts share
+a shingle.
 """
 
 from __future__ import annotations
@@ -30,7 +31,9 @@ from termweave.sources.store import materialize
 
 COMMON_TEXTS = 20  # a shingle seen in this many texts is compared last
 COMMON_LIMIT = 1 << 19  # most frequent shingles whose order is adjusted: 4 MB sent to each task
-GROUP_TEXTS = 256  # members of a group, and texts that visit it at once
+GROUP_TEXTS = 1024  # members of a group; four times as many texts visit it at once
+EVIDENCE = 20  # one more rare shingle must be shared for this many of a text's
+SENT_SEATS = 500_000  # most places in groups sent to every task, 20 MB; more are joined
 
 
 def _common_shingles(docs: DataFrame, width: int, threshold: tuple[int, int]) -> np.ndarray:
@@ -50,16 +53,18 @@ def _common_shingles(docs: DataFrame, width: int, threshold: tuple[int, int]) ->
 
 
 def shingle_signatures(docs: DataFrame, width: int = 5, threshold: tuple[int, int] = (4, 5)) -> DataFrame:
-    """``(doc_id, n_shingles, digest, rare)`` per row: the size of its shingle set, a
-    128-bit digest of the set, and the shingles that any similar set must share one of."""
+    """``(doc_id, n_shingles, digest, need, rare)`` per row: the size of its shingle set, a
+    128-bit digest of the set, and its first shingles, of which any similar set has ``need``."""
     common = _common_shingles(docs, width, threshold)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, rare = [], [], []
+            sizes, digests, needs, rare = [], [], [], []
             for s in shingle_sets(batch.column(1), width):
                 n = len(s)
-                keep = n - -(-threshold[0] * n // threshold[1]) + 1 if n else 0
+                overlap = -(-threshold[0] * n // threshold[1])  # also the size of the smallest similar set
+                needs.append(1 + overlap // EVIDENCE)
+                keep = n - overlap + 1 + n // EVIDENCE if n else 0
                 late = np.zeros(n, bool)
                 if len(common):
                     late = common[np.minimum(np.searchsorted(common, s), len(common) - 1)] == s
@@ -69,12 +74,12 @@ def shingle_signatures(docs: DataFrame, width: int = 5, threshold: tuple[int, in
             ends = np.cumsum([0, *map(len, rare)], dtype=np.int32)
             values = pa.array(np.concatenate([np.empty(0, np.int64), *rare]))
             yield pa.record_batch(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), values)],
-                names=["doc_id", "n_shingles", "digest", "rare"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(needs, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), values)],
+                names=["doc_id", "n_shingles", "digest", "need", "rare"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(
-        sign, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, digest binary, rare array<long>"
+        sign, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, digest binary, need long, rare array<long>"
     )
 
 
@@ -142,18 +147,23 @@ def similar_text_components(docs: DataFrame, width: int = 5, threshold: tuple[in
     first = rows.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node")).where("node is not null")
     first = materialize(first)
     rare = (
-        rows.select("digest", F.col("doc_id").alias("node"), "rare").join(first, ["digest", "node"]).select("node", F.explode("rare").alias("shingle"))
+        rows.select("digest", F.col("doc_id").alias("node"), "need", "rare")
+        .join(first, ["digest", "node"])
+        .select("node", "need", F.explode("rare").alias("shingle"))
     )
-    shared = materialize(rare.join(rare.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shingle"))
+    shared = rare.join(rare.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shingle")
+    shared = materialize(shared)
 
-    home = shared.groupBy("node").agg(F.max(F.struct("n", "shingle")).alias("most"))
-    home = materialize(home.select("node", F.col("most.n").alias("n"), F.col("most.shingle").alias("shingle")))
+    home = shared.groupBy("node").agg(F.max(F.struct("n", "shingle")).alias("most"), F.count("*").alias("rare"), F.max("need").alias("need"))
+    home = materialize(home.where("rare >= need").select("node", "most.n", "most.shingle"))
     groups = max(1, -(-home.count() // GROUP_TEXTS))
     part = F.when(F.col("n") > GROUP_TEXTS, F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / GROUP_TEXTS))).otherwise(0)
     home = home.select("node", (F.pmod(F.xxhash64("shingle"), F.lit(groups)) + groups * part).alias("group"))
 
-    matrix = shared.select("node", "shingle").join(home, "node").select("shingle", "group").distinct()
-    visits = materialize(shared.select("node", "shingle").join(matrix, "shingle").select("node", "group").distinct())
+    listed = shared.join(home, "node").select("node", "need", "shingle", "group")
+    matrix = listed.select("shingle", "group").distinct()
+    bound = listed.select("node", "need", "shingle").join(matrix, "shingle").groupBy("node", "need", "group").agg(F.count("*").alias("overlap"))
+    visits = materialize(bound.where("overlap >= need").select("node", "group"))
     turns = visits.groupBy("group").agg(F.ceil(F.count("*") / (4 * GROUP_TEXTS)).alias("turns"))
     visitors = visits.join(turns, "group").select(
         "node", "group", F.pmod(F.xxhash64("node"), "turns").alias("turn"), F.lit(False).alias("member"), F.lit(True).alias("visits")
@@ -162,7 +172,10 @@ def similar_text_components(docs: DataFrame, width: int = 5, threshold: tuple[in
         "node", "group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)).alias("turn"), F.lit(True).alias("member"), F.lit(False).alias("visits")
     )
     seats = visitors.unionByName(members).groupBy("node", "group", "turn").agg(F.max("member").alias("member"), F.max("visits").alias("visits"))
-    opened = seats.join(docs.select(F.col("doc_id").alias("node"), "text"), "node")
+    seats = materialize(seats)
+    if seats.count() <= SENT_SEATS:
+        seats = F.broadcast(seats)  # only the texts that are compared move then
+    opened = docs.select(F.col("doc_id").alias("node"), "text").join(seats, "node")
     node_type = docs.schema["doc_id"].dataType.simpleString()
     links = opened.groupBy("group", "turn").applyInArrow(_open_group(width, threshold), f"a {node_type}, b {node_type}")
 
