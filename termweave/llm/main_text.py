@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TRAINING_PAGES = 400  # self-labelled pages that the field is fitted to, at most
+TRAINING_PAGES = 200  # self-labelled pages that the field is fitted to, at most
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote body button center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html label legend li main menu nav ol option p pre section select summary table tbody td tfoot th thead tr ul".split()
@@ -148,7 +148,7 @@ class BlockField:
     def __init__(self) -> None:
         self.weights, self.pairs = np.zeros(len(_FEATURES)), np.zeros((2, 2))
 
-    def fit(self, pages: list[tuple[np.ndarray, np.ndarray]], steps: int = 200, rate: float = 0.1) -> None:
+    def fit(self, pages: list[tuple[np.ndarray, np.ndarray]], steps: int = 150, rate: float = 0.1) -> None:
         """Maximises the likelihood of the labels by Adam, with forward and backward sums over all pages at once."""
         longest = max(len(y) for _, y in pages)
         x, y, there = np.zeros((len(pages), longest, len(_FEATURES))), np.zeros((len(pages), longest), int), np.zeros((len(pages), longest), bool)
