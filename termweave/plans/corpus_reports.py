@@ -19,7 +19,7 @@ from termweave.operators.weighting import (
     tokenize,
     weights,
 )
-from termweave.plans.indexing import corpus, corpus_counts, spread
+from termweave.plans.indexing import corpus, corpus_counts
 from termweave.sources import store
 from termweave.sources.corpus import corpus_size, scan_text
 
@@ -41,7 +41,7 @@ def scan_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tokenize_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every term occurrence with its line and 1-based position in the line."""
-    return tokenize(scan_text(spread(corpus(spark, tables_dir))))
+    return tokenize(scan_text(corpus(spark, tables_dir)))
 
 
 def term_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

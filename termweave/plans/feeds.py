@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.functions.text import extract_terms
-from termweave.plans.indexing import spread
 from termweave.sources.feeds import classify_json_lines, json_quarantine, scan_json_text
 from termweave.sources.tables import read_table
 
@@ -28,7 +27,7 @@ def feed_file_statistics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     computes the distinct count by first grouping on (file, line), so the hot
     feed file is spread over many tasks.
     """
-    lines = classify_json_lines(spread(read_table(spark, tables_dir, "json_records")))
+    lines = classify_json_lines(read_table(spark, tables_dir, "json_records"))
     usable = F.col("reason").isNull()
     return lines.groupBy("file_path").agg(
         F.first("doc_id").alias("doc_id"),

@@ -28,20 +28,6 @@ from termweave.sources.tables import read_table, table_path
 INDEX_COLUMNS = ["term", "doc_id", "weight"]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    A small table stored as one row group is read by a single task; round-robin
-    spreading lets tokenizing use the whole cluster. Large inputs already have
-    many splits and are left untouched, so this never adds a shuffle at scale.
-    """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Document files of the plain-text corpus listing (see ``corpus_documents``)."""
     return corpus_documents(read_table(spark, tables_dir, "corpus_files"))
@@ -49,12 +35,12 @@ def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def corpus_counts(documents: DataFrame) -> DataFrame:
     """``(term, doc_id, cnt)`` of per-line terms of document bodies."""
-    return term_counts(document_terms(spread(documents.select("doc_id", "body")), per_line=True))
+    return term_counts(document_terms(documents.select("doc_id", "body"), per_line=True))
 
 
 def json_counts(records: DataFrame) -> DataFrame:
     """``(term, doc_id, cnt)`` of usable JSON-lines records, each text tokenized whole."""
-    texts = scan_json_text(spread(records)).select("doc_id", F.col("text").alias("body"))
+    texts = scan_json_text(records).select("doc_id", F.col("text").alias("body"))
     return term_counts(document_terms(texts, per_line=False))
 
 
@@ -89,6 +75,21 @@ def stored_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_index(spark, corpus(spark, tables_dir), out, [table_path(tables_dir, "corpus_files")])
 
 
+def searchable_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored corpus index, built only if none exists for the source's present files.
+
+    The index's folder is named by the paths, sizes and modification times of the
+    files of ``corpus_files``, so a changed source gets an index of its own.
+    """
+    path = table_path(tables_dir, "corpus_files")
+    files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    n, state = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    out = f"{store.work_root(spark)}/termweave/searchable_index/{n}_{state}"
+    if store.current_version(spark, f"{out}/index") is None:
+        build_index(spark, corpus(spark, tables_dir), out, [path])
+    return store.read_current(spark, f"{out}/index")
+
+
 # Jobs over a folder of input tables -------------------------------------------------
 
 
@@ -168,8 +169,8 @@ def index_mixed_corpus_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = corpus(spark, tables_dir)
     records = read_table(spark, tables_dir, "json_records")
-    texts = scan_json_text(spread(records)).select("doc_id", F.col("text").alias("body"))
-    occurrences = document_terms(spread(docs.select("doc_id", "body")), per_line=True).unionByName(
+    texts = scan_json_text(records).select("doc_id", F.col("text").alias("body"))
+    occurrences = document_terms(docs.select("doc_id", "body"), per_line=True).unionByName(
         document_terms(texts, per_line=False)
     )
     ids = docs.select("doc_id").unionByName(records.select(base_name("file_path").alias("doc_id")))

@@ -24,7 +24,7 @@ from termweave.operators.scoring import (
 )
 from termweave.operators.scoring import split_query
 from termweave.operators.weighting import document_terms, log_tf, term_counts, weights
-from termweave.plans.indexing import spread, stored_index
+from termweave.plans.indexing import searchable_index
 from termweave.sources.corpus import table_documents
 from termweave.plans.requests import valid_requests
 from termweave.sources import store
@@ -61,7 +61,7 @@ def with_question_id(questions: DataFrame) -> DataFrame:
     instead of the question text keeps each shuffled row small however long the
     query is.
     """
-    return questions.withColumn("qa", F.xxhash64("qkey")).withColumn("qb", F.xxhash64("qkey", F.lit(1)))
+    return questions.withColumn("qa", F.xxhash64("qkey")).withColumn("qb", F.xxhash64(F.lit(1), "qkey"))
 
 
 def question_scores(index: DataFrame, questions: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ def query_postings(documents: DataFrame, n_docs: DataFrame, query: str) -> DataF
     counting or shuffle, so this costs one pass over the text and no index build.
     """
     words = sorted(set(split_query(query)))
-    occurrences = document_terms(spread(documents.select("doc_id", "body")), per_line=True)
+    occurrences = document_terms(documents.select("doc_id", "body"), per_line=True)
     counts = term_counts(occurrences.where(F.col("term").isin(words)))
     return weights(log_tf(counts), n_docs)
 
@@ -144,7 +144,7 @@ def documents_top5_search_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def score_documents_job(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY) -> DataFrame:
     """Unranked scores of every document matching the query, written once."""
-    index = stored_index(spark, tables_dir)
+    index = searchable_index(spark, tables_dir)
     out = f"{store.new_run_dir(spark, 'scores')}/scores"
     store.write_parquet(score_query(index, query), out, mode="errorifexists")
     return spark.read.parquet(out)
@@ -155,7 +155,7 @@ def ranked_search_job(
 ) -> DataFrame:
     """The k best documents for a query, from the stored index; writes the scores
     table and the ranked list."""
-    index = stored_index(spark, tables_dir)
+    index = searchable_index(spark, tables_dir)
     out = store.new_run_dir(spark, "ranked_search")
     store.write_parquet(score_query(index, query), f"{out}/scores")
     ranked = top_k(spark.read.parquet(f"{out}/scores"), k)
@@ -167,22 +167,22 @@ def ranked_search_as_written_job(
     spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY, limit: int = DEFAULT_LIMIT
 ) -> DataFrame:
     """The legacy limit as written, applied to one query's scores."""
-    return ranked_as_written(stored_index(spark, tables_dir), query, limit)
+    return ranked_as_written(searchable_index(spark, tables_dir), query, limit)
 
 
 def match_postings_job(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY) -> DataFrame:
     """Every query word paired with the index postings of the same term."""
-    return match_postings(stored_index(spark, tables_dir), spark, query)
+    return match_postings(searchable_index(spark, tables_dir), spark, query)
 
 
 def relevance_score_job(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY) -> DataFrame:
     """Matched weights summed per document."""
-    return relevance_score(match_postings(stored_index(spark, tables_dir), spark, query))
+    return relevance_score(match_postings(searchable_index(spark, tables_dir), spark, query))
 
 
 def batch_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked top-k documents for every valid logged request, written per request."""
-    index = stored_index(spark, tables_dir)
+    index = searchable_index(spark, tables_dir)
     run = store.new_run_dir(spark, "batch_search")
     requests = stored_requests(spark, read_table(spark, tables_dir, "search_log"), f"{run}/requests")
     store.write_parquet(answer_requests(index, requests), f"{run}/results", sort_by=["request_id", "rank"])
@@ -207,4 +207,4 @@ DEFAULT_LOOKUP = ["License", "license", "der", "que", "zzzzqq", "."]
 
 def lookup_postings_job(spark: SparkSession, tables_dir: str, words: list[str] | None = None) -> DataFrame:
     """Stored postings of a given set of terms, read with a pushed-down filter."""
-    return lookup_postings(stored_index(spark, tables_dir), DEFAULT_LOOKUP if words is None else words)
+    return lookup_postings(searchable_index(spark, tables_dir), DEFAULT_LOOKUP if words is None else words)

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from termweave.operators.sketches import approx_doc_frequency, approx_quantiles, approx_vocabulary_size, heavy_hitters
 from termweave.operators.weighting import document_terms
 from termweave.plans.corpus_reports import corpus_index
-from termweave.plans.indexing import corpus, corpus_counts, spread
+from termweave.plans.indexing import corpus, corpus_counts
 
 QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.9, 0.99]
 
 
 def _occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return document_terms(spread(corpus(spark, tables_dir).select("doc_id", "body")), per_line=True)
+    return document_terms(corpus(spark, tables_dir).select("doc_id", "body"), per_line=True)
 
 
 def approx_doc_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from termweave.plans.changes import (
     merge_state,
     overlay,
 )
-from termweave.plans.indexing import json_counts, stored_index
+from termweave.plans.indexing import json_counts, searchable_index
 from termweave.plans.requests import valid_requests
 from termweave.plans.searching import answer_requests
 from termweave.sources import store
@@ -86,7 +86,7 @@ def search_stream(
 
 def streaming_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search requests answered as they arrive, each exactly once."""
-    index = stored_index(spark, tables_dir)
+    index = searchable_index(spark, tables_dir)
     run = store.new_run_dir(spark, "stream_search")
     return search_stream(spark, table_path(tables_dir, "search_log"), index, run)
 
