@@ -136,7 +136,7 @@ def index_from_tf_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     postings = read_postings(exports).where(F.col("kind") == "tf")
     index = reindex_tf_exports(postings)
     index.write.mode("overwrite").partitionBy("run").parquet(f"{out}/index")
-    return spark.read.parquet(f"{out}/index").select("run", "term", "doc_id", "weight")
+    return spark.read.schema(index.schema).parquet(f"{out}/index").select("run", "term", "doc_id", "weight")
 
 
 def legacy_index_search(postings: DataFrame, run: str | F.Column, query: str, k: int) -> DataFrame:

@@ -69,7 +69,7 @@ def search_request_validation_job(spark, tables_dir: str) -> DataFrame:
     checked = validate_requests(read_table(spark, tables_dir, "search_log"))
     out = store.new_run_dir(spark, "request_validation")
     checked.write.mode("overwrite").partitionBy("valid").parquet(out)
-    return spark.read.parquet(out).select("request_id", "copies", F.col("valid").cast("boolean"), "reason")
+    return spark.read.schema(checked.schema).parquet(out).select("request_id", "copies", F.col("valid").cast("boolean"), "reason")
 
 
 def query_terms_job(spark, tables_dir: str) -> DataFrame:

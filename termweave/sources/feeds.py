@@ -46,12 +46,13 @@ def classify_json_lines(records: DataFrame) -> DataFrame:
         base_name("file_path").alias("doc_id"), "file_path", "line_no", "line", parsed.alias("_p")
     )
     corrupt = F.col("_p._corrupt_record").isNotNull()
-    # The reader tolerates text after a complete object; a well-formed object
-    # line ends with its closing brace.
-    trailing = ~corrupt & ~F.col("line").rlike(r"\}\s*$")
+    # The record reader tolerates single quotes and text after a complete object.
+    # Inside an array both are errors, and a second value is a second element.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.lower("line"), F.lit("]")))
+    loose = ~corrupt & (wrapped.isNull() | F.try_variant_get(wrapped, "$[1]", "variant").isNotNull())
     reason = (
         F.when(F.col("line").rlike(r"^\s*$"), F.lit("blank"))
-        .when(trailing, F.lit("malformed"))
+        .when(loose, F.lit("malformed"))
         .when(corrupt & F.try_parse_json(F.lower("line")).isNull(), F.lit("malformed"))
         .when(corrupt, F.lit("not_object"))
         .when(F.col("_p.text").isNull(), F.lit("no_text"))
