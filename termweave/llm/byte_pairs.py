@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termweave.llm.words import hash_runs, text_bytes
+from termweave.sources.store import materialize
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 1 << 16
@@ -180,7 +181,9 @@ def encode_texts(docs: DataFrame, ranks: str, chunk_chars: int = CHUNK_CHARS, ov
     short = F.coalesce(F.length("text") <= chunk_chars, F.lit(True))
     columns = F.struct(*docs.columns)
     whole = docs.where(short).withColumn("ids", encoded(F.col("text"), ranks))
-    rows = docs.where(~short).select(F.monotonically_increasing_id().alias("row"), "text", columns.alias("columns"))
+    # Stored once, as numbers given to rows may differ when a row is computed again.
+    rows = materialize(docs.where(~short).select(F.monotonically_increasing_id().alias("row"), columns.alias("columns")))
+    rows = rows.select("row", "columns.text", "columns")
     long = rows.select("row", "columns").join(_encode_long(rows, ranks, chunk_chars, overlap_chars), "row")
     return whole.unionByName(long.select("columns.*", "ids"))
 

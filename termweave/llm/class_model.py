@@ -171,7 +171,7 @@ def train_class_model(docs: DataFrame) -> ClassModel:
     discount = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
     rest_total = int(total - totals[:CLASSES].sum())
     totals[CLASSES] = max(rest_total, 1)
-    emission = np.log10(np.maximum(held_counts - np.where(classed, 0, discount), 0.1) / totals[held_class])
+    emission = np.log10(np.maximum(held_counts - np.where(classed, 0, discount), 0.1) / np.maximum(totals, 1)[held_class])
     return ClassModel(
         counts, total, distinct, held, held_counts, held_class, transition, emission, rest_total, discount, distinct - int(classed.sum())
     )

@@ -24,4 +24,6 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long vectors as the rows of a matrix."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
+    if not len(column):
+        return np.empty((0, 1))
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
