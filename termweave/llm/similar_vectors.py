@@ -63,10 +63,12 @@ def _leaves(x: np.ndarray, rows: np.ndarray, rng: np.random.Generator) -> Iterat
 
 
 def _close_pairs(x: np.ndarray, rows: np.ndarray, least: float) -> Iterator[np.ndarray]:
+    """Pairs of rows i < j, each as the number i * len(x) + j."""
+    rows = np.sort(rows)
     for i in range(0, len(rows), 1024):
         a, b = np.nonzero(x[rows[i : i + 1024]] @ x[rows[i:]].T >= least)
         keep = b > a
-        yield np.stack([rows[i + a[keep]], rows[i + b[keep]]])
+        yield rows[i + a[keep]] * len(x) + rows[i + b[keep]]
 
 
 def similar_vector_pairs(vectors: DataFrame, least: float = 0.95, trees: int = TREES) -> DataFrame:
@@ -99,10 +101,17 @@ def similar_vector_pairs(vectors: DataFrame, least: float = 0.95, trees: int = T
         x = matrix(cell["embedding"])
         x = x / np.linalg.norm(x, axis=1, keepdims=True)
         rng = np.random.default_rng([k.as_py() for k in key])
-        found = [p for rows in _leaves(x, np.arange(len(x)), rng) for p in _close_pairs(x, rows, least)]
+        known, new, held = np.empty(0, np.int64), [], 0
+        for rows in _leaves(x, np.arange(len(x)), rng):
+            for pairs in _close_pairs(x, rows, least):
+                new.append(pairs)
+                held += len(pairs)
+                if held > 1_000_000 + len(known):  # leaves overlap and find many pairs again
+                    known, new, held = np.unique(np.concatenate([known, *new])), [], 0
+        known = np.unique(np.concatenate([known, *new]))
         ids = cell["vec_id"].to_numpy()
-        pairs = np.sort(ids[np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)], axis=0)
-        a, b = np.unique(pairs, axis=1) if pairs.size else pairs
+        one, other = ids[known // len(x)], ids[known % len(x)]
+        a, b = np.minimum(one, other), np.maximum(one, other)
         return pa.table({"a": pa.array(a, cell["vec_id"].type), "b": pa.array(b, cell["vec_id"].type)})
 
     routed = vectors.mapInArrow(route, f"tree long, cell long, vec_id {kind}, embedding array<double>")
