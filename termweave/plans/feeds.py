@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.functions.text import extract_terms
+from termweave.sources import store
 from termweave.sources.feeds import classify_json_lines, json_quarantine, scan_json_text
 from termweave.sources.tables import read_table
 
 
 def scan_json_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The text of every usable JSON-lines record, tagged with its feed file."""
-    return scan_json_text(read_table(spark, tables_dir, "json_records"))
+    """The text of every usable JSON-lines record, tagged with its feed file; the
+    other lines are stored with the reason."""
+    records = read_table(spark, tables_dir, "json_records")
+    store.write_parquet(json_quarantine(records), f"{store.new_run_dir(spark, 'scan_json_text')}/quarantine")
+    return scan_json_text(records)
 
 
 def json_record_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,13 +49,22 @@ def build_index_from_counts(
 ) -> DataFrame:
     """Store the tf table, then the index computed from it; return the stored index.
 
-    Both are versioned tables under ``out_dir`` (``tf`` and ``index``), written
-    sorted by term within each file so that term lookups skip row groups.
+    ``out_dir`` is a versioned table whose versions hold both (``tf`` and ``index``).
+    Readers are switched once both are complete, so they never see a new tf table
+    beside an old index.
     """
-    store.publish(spark, log_tf(counts), f"{out_dir}/tf", sort_by=["term", "doc_id"])
-    tf = store.read_current(spark, f"{out_dir}/tf")
-    store.publish(spark, weights(tf, n_docs), f"{out_dir}/index", sort_by=["term", "doc_id"])
-    return store.read_current(spark, f"{out_dir}/index")
+    version = store.new_version_path(out_dir)
+    write_postings(spark, log_tf(counts), n_docs, version)
+    store.commit_version(spark, out_dir, version)
+    return store.read_current(spark, out_dir, part="index")
+
+
+def write_postings(spark: SparkSession, tf: DataFrame, n_docs: DataFrame, version: str) -> None:
+    """Write the tf table and the index computed from the stored copy, each file with
+    its own range of terms."""
+    store.write_parquet(tf, f"{version}/tf", sort_by=["term", "doc_id"], ranged=True)
+    stored = spark.read.parquet(f"{version}/tf")
+    store.write_parquet(weights(stored, n_docs), f"{version}/index", sort_by=["term", "doc_id"], ranged=True)
 
 
 def build_index(spark: SparkSession, documents: DataFrame, out_dir: str, inputs: list[str] = ()) -> DataFrame:
@@ -85,9 +94,9 @@ def searchable_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
     n, state = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
     out = f"{store.work_root(spark)}/termweave/searchable_index/{n}_{state}"
-    if store.current_version(spark, f"{out}/index") is None:
+    if store.current_version(spark, out) is None:
         build_index(spark, corpus(spark, tables_dir), out, [path])
-    return store.read_current(spark, f"{out}/index")
+    return store.read_current(spark, out, part="index")
 
 
 # Jobs over a folder of input tables -------------------------------------------------

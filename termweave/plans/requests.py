@@ -98,9 +98,7 @@ def merge_requests(spark, batch: DataFrame, table: str) -> DataFrame:
 
 
 def search_log_ingest_job(spark, tables_dir: str) -> DataFrame:
-    """Merge the whole request log into a stored request table, twice over, to show
-    the merge is idempotent under redelivery."""
+    """Merge the whole request log into a stored request table."""
     log = read_table(spark, tables_dir, "search_log")
     table = f"{store.new_run_dir(spark, 'requests')}/requests"
-    merge_requests(spark, log, table)
     return merge_requests(spark, log, table)

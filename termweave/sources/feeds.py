@@ -67,11 +67,17 @@ def classify_json_lines(records: DataFrame) -> DataFrame:
     )
 
 
-def scan_json_text(records: DataFrame) -> DataFrame:
-    """Usable records: ``doc_id, file_path, line_no, text``."""
-    return classify_json_lines(records).where(F.col("reason").isNull()).select(
-        "doc_id", "file_path", "line_no", "text"
-    )
+def scan_json_text(records: DataFrame, fail_fast: bool = False) -> DataFrame:
+    """Usable records: ``doc_id, file_path, line_no, text``.
+
+    Other lines give no row or, with ``fail_fast``, fail the job with their place and reason.
+    """
+    lines = classify_json_lines(records)
+    if fail_fast:
+        place = F.concat_ws(" ", F.lit("unusable JSON line:"), "file_path", "line_no", "reason")
+        text = F.when(F.col("reason").isNull(), F.col("text")).otherwise(F.raise_error(place).cast("string"))
+        return lines.select("doc_id", "file_path", "line_no", text.alias("text"))
+    return lines.where(F.col("reason").isNull()).select("doc_id", "file_path", "line_no", "text")
 
 
 def json_quarantine(records: DataFrame) -> DataFrame:

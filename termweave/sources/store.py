@@ -72,10 +72,17 @@ def check_no_overlap(spark: SparkSession, output: str, inputs: list[str]) -> Non
             raise ValueError(f"output {output} overlaps input {path}")
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", sort_by: list[str] | None = None) -> None:
+def write_parquet(
+    df: DataFrame, path: str, mode: str = "errorifexists", sort_by: list[str] | None = None, ranged: bool = False
+) -> None:
     """Write Parquet; ``sort_by`` clusters each file's rows so min/max statistics
-    let readers skip row groups. By default an existing path is an error; jobs
-    pass ``mode='overwrite'`` only for folders they created in the same run."""
+    let readers skip row groups. With ``ranged``, every file also holds a range of
+    its own of these columns, so a lookup opens only the files that can match, and
+    rows that share the first column are split over several files. By default an
+    existing path is an error; jobs pass ``mode='overwrite'`` only for folders they
+    created in the same run."""
+    if sort_by and ranged:
+        df = df.repartitionByRange(*sort_by)
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
     df.write.mode(mode).parquet(path)
@@ -137,10 +144,11 @@ def publish(spark: SparkSession, df: DataFrame, table: str, sort_by: list[str] |
     return path
 
 
-def read_current(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
-    """The current version of a versioned table."""
+def read_current(spark: SparkSession, table: str, schema: str | None = None, part: str = "") -> DataFrame:
+    """The current version of a versioned table, or one ``part`` of a version that
+    holds several tables switched together."""
     path = current_version(spark, table)
     if path is None:
         raise FileNotFoundError(f"{table} has no committed version")
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(path)
+    return reader.parquet(f"{path}/{part}" if part else path)

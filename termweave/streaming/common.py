@@ -65,6 +65,23 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return spark.read.parquet(table).withColumn("batch", F.col("batch").cast("bigint"))
 
 
+def merge_batch(new: DataFrame, table: str, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge a batch's rows into a table kept in parts, by their ``part`` column.
+
+    Only the parts that ``new`` touches are read and written again, in the batch's own
+    folder; readers take each part's latest copy (``latest_rows`` by ``part``). Only
+    earlier batches are read, so a batch that runs again gives the same table.
+    """
+    spark = new.sparkSession
+    new = store.materialize(new)
+    parts = [row["part"] for row in new.select("part").distinct().collect()]
+    if store.path_exists(spark, table):
+        schema = f"{new.drop('part').schema.toDDL()}, part int, batch bigint"
+        earlier = spark.read.schema(schema).parquet(table).where((F.col("batch") < batch_id) & F.col("part").isin(parts))
+        new = new.unionByName(latest_rows(earlier, ["part"]))
+    write_batch(merge(new).repartition("part"), table, batch_id, partition_by=["part"])
+
+
 def latest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the rows written by the latest batch that wrote that key."""
     latest = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))

@@ -36,7 +36,10 @@ from termweave.sources.tables import (
     read_table,
     table_path,
 )
-from termweave.streaming.common import latest_rows, read_batches, read_stream, run_to_end, write_batch
+from termweave.streaming.common import latest_rows, merge_batch, read_batches, read_stream, run_to_end, write_batch
+
+
+COUNT_PARTS = 256
 
 
 def json_word_counts_stream(
@@ -44,19 +47,23 @@ def json_word_counts_stream(
 ) -> DataFrame:
     """Per-file word counts of a JSON-lines record stream.
 
-    Each batch stores its own partial counts (and its quarantined lines); the
-    stored counts are the sum of all batches' partial counts.
+    Each batch stores its quarantined lines and merges its counts into the stored
+    ones, which hold one row per document and term after every batch. They are kept
+    in parts by document, and a batch rewrites only the parts of its documents.
     """
     counts_table, quarantine_table = f"{run}/counts", f"{run}/quarantine"
 
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("part", "doc_id", "term").agg(F.sum("cnt").alias("cnt"))
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(json_quarantine(batch), quarantine_table, batch_id)
-        write_batch(json_counts(batch).select("doc_id", "term", "cnt"), counts_table, batch_id)
+        part = F.pmod(F.xxhash64("doc_id"), F.lit(COUNT_PARTS)).cast("int")
+        merge_batch(json_counts(batch).select("doc_id", "term", "cnt", part.alias("part")), counts_table, batch_id, add_up)
 
     stream = read_stream(spark, records_path, JSON_RECORDS, max_files_per_trigger)
     run_to_end(stream, on_batch, f"{run}/_checkpoint")
-    deltas = read_batches(spark, counts_table, "doc_id string, term string, cnt bigint")
-    return deltas.groupBy("doc_id", "term").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+    return latest_rows(read_batches(spark, counts_table, "doc_id string, term string, cnt bigint, part int"), ["part"]).drop("part")
 
 
 def streaming_json_word_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,20 +134,21 @@ def index_maintenance_stream(
     starts again from the last committed state and produces the same index.
     """
     table = f"{run}/changes"
-    if store.current_version(spark, f"{run}/index") is None:
-        build_maintained_index(spark, run, files)
+    index_dir = f"{run}/maintained"
+    if store.current_version(spark, index_dir) is None:
+        build_maintained_index(spark, index_dir, files)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         old_state = current_state(spark, table)
         merged = merge_state(old_state, as_state_rows(distinct_changes(batch).where("valid")))
         version = store.new_version_path(table)
         store.write_parquet(merged, version, mode="errorifexists", sort_by=["path"])
-        incremental_index_update(spark, run, files, old_state, spark.read.schema(STATE_SCHEMA).parquet(version))
+        incremental_index_update(spark, index_dir, files, old_state, spark.read.schema(STATE_SCHEMA).parquet(version))
         store.commit_version(spark, table, version)
 
     stream = read_stream(spark, changes_path, CORPUS_CHANGES, max_files_per_trigger)
     run_to_end(stream, on_batch, f"{run}/_checkpoint")
-    return store.read_current(spark, f"{run}/index").select("term", "doc_id", "weight")
+    return store.read_current(spark, index_dir, part="index").select("term", "doc_id", "weight")
 
 
 def streaming_index_maintenance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,10 +195,12 @@ def request_report_stream(
     requests_table, report_table = f"{run}/requests", f"{run}/{report}"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.withColumn("part", partition())
-        write_batch(fresh, requests_table, batch_id, partition_by=["part"])
+        write_batch(batch.withColumn("part", partition()), requests_table, batch_id, partition_by=["part"])
         stored = spark.read.schema(f"{SEARCH_LOG}, part string, batch string").parquet(requests_table)
-        affected = stored.join(fresh.select("part").distinct(), "part", "left_semi")
+        fresh = stored.where(F.col("batch") == f"{batch_id:012d}")
+        # At most one value per hour of the log, or per bucket: literals, so the scan skips all other folders.
+        parts = [row["part"] for row in fresh.where("part is not null").select("part").distinct().collect()]
+        affected = stored.where(F.col("part").isin(parts))
         if narrow:
             affected = affected.join(fresh.select(*narrow).distinct(), narrow, "left_semi")
         write_batch(compute(affected.drop("batch", "part")), report_table, batch_id)

@@ -10,7 +10,7 @@ from compare import rows_of_spark
 from termweave.plans import changes, indexing, request_windows, requests, searching
 from termweave.sources import store
 from termweave.sources.tables import read_table
-from termweave.streaming import jobs
+from termweave.streaming import common, jobs
 
 
 def split_by_arrival(spark, df, order_col, parts, folder):
@@ -111,3 +111,28 @@ def test_sessions_split_across_days(spark):
         ("u1", "2026-03-02 00:50:00", "2026-03-02 00:50:00", 1),
         ("u2", "2026-03-01 10:00:00", "2026-03-01 10:00:00", 2),
     ]
+
+
+def test_only_touched_parts_of_the_counts_are_written_again(spark, tmp_path):
+    # Made-up counts: the second batch touches part 1 alone, and runs twice as after a stop.
+    table, schema = str(tmp_path / "counts"), "term string, cnt bigint, part int"
+
+    def add_up(rows):
+        return rows.groupBy("part", "term").agg(F.sum("cnt").alias("cnt"))
+
+    common.merge_batch(spark.createDataFrame([("a", 1, 1), ("b", 2, 2)], schema), table, 0, add_up)
+    for _ in range(2):
+        common.merge_batch(spark.createDataFrame([("a", 5, 1), ("c", 1, 1)], schema), table, 1, add_up)
+    rows = common.latest_rows(common.read_batches(spark, table, schema), ["part"])
+    assert sorted((r.term, r.cnt) for r in rows.collect()) == [("a", 6), ("b", 2), ("c", 1)]
+    assert [p.name for p in (tmp_path / "counts" / "batch=000000000001").glob("part=*")] == ["part=1"]
+
+
+def test_applying_changes_and_requests_again_changes_nothing(spark, sf001, log):
+    files, feed = read_table(spark, sf001, "corpus_files"), read_table(spark, sf001, "corpus_changes")
+    table = f"{store.new_run_dir(spark, 'test_twice')}/changes"
+    once = rows_of_spark(changes.overlay(files, changes.apply_changes(spark, table, feed)))
+    assert rows_of_spark(changes.overlay(files, changes.apply_changes(spark, table, feed))) == once
+    table = f"{store.new_run_dir(spark, 'test_twice')}/requests"
+    once = rows_of_spark(requests.merge_requests(spark, log, table))
+    assert rows_of_spark(requests.merge_requests(spark, log, table)) == once
