@@ -63,9 +63,9 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
     records = digests.join(firsts, "digest").withColumn("record_type", kind)
     records.select("page_id", _header(F.col("record_type")).alias("header"), "digest").write.parquet(f"{folder}/records")
 
-    keyed = rows.select(F.sha2("payload", 256).alias("digest"), "page_id", "payload")
-    owners = keyed.join(firsts, "digest").where(F.col("page_id").eqNullSafe(F.col("first")))
-    owners.dropDuplicates(["digest"]).select("digest", "payload").write.parquet(f"{folder}/payloads")
+    # Payloads with one digest are equal, so any copy serves; copies in one task merge before they move.
+    payloads = rows.select(F.sha2("payload", 256).alias("digest"), "payload").dropDuplicates(["digest"])
+    payloads.write.parquet(f"{folder}/payloads")
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
