@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.functions.text import base_name
+from termweave.functions.text import base_name, extract_terms
 from termweave.operators.weighting import (
     doc_frequency,
     document_terms,
@@ -23,6 +23,7 @@ from termweave.operators.weighting import (
 from termweave.sources import store
 from termweave.sources.corpus import corpus_documents, corpus_size, table_documents
 from termweave.sources.feeds import classify_json_lines, scan_json_text
+from termweave.sources.files import read_lines
 from termweave.sources.tables import read_table, table_path
 
 INDEX_COLUMNS = ["term", "doc_id", "weight"]
@@ -153,6 +154,39 @@ def json_word_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/counts")
 
 
+def strict_json_word_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of every term in every feed file without a single unusable line.
+
+    A file with such a line fails as a whole: it gets no counts, and its first bad line
+    is stored with the reason. Lines are parsed once and stored for both results.
+    """
+    out = store.new_run_dir(spark, "strict_json_word_counts")
+    lines = classify_json_lines(read_table(spark, tables_dir, "json_records"))
+    store.write_parquet(lines.select("file_path", "line_no", "text", "reason"), f"{out}/lines")
+    lines = spark.read.parquet(f"{out}/lines")
+    bad = lines.where(F.col("reason").isNotNull())
+    first_bad = bad.groupBy("file_path").agg(F.min(F.struct("line_no", "reason")).alias("first"))
+    store.write_parquet(first_bad.select("file_path", "first.*"), f"{out}/failed_feeds")
+    failed = spark.read.parquet(f"{out}/failed_feeds").select("file_path")
+    good = lines.join(failed, "file_path", "left_anti")
+    terms = good.select("file_path", F.explode(extract_terms("text")).alias("term"))
+    store.write_parquet(terms.groupBy("file_path", "term").agg(F.count("*").alias("cnt")), f"{out}/counts")
+    return spark.read.parquet(f"{out}/counts")
+
+
+def index_text_files(spark: SparkSession, paths: str | list[str], out_dir: str) -> DataFrame:
+    """Index plain-text files of any size straight from storage, one document per file name.
+
+    Spark divides large files over tasks at line breaks, so no task holds a whole file.
+    Files without a line count as documents too, so ``N`` comes from the file listing.
+    """
+    lines = read_lines(spark, paths, "path").select(base_name("path").alias("doc_id"), F.col("line").alias("body"))
+    names = {path.rsplit("/", 1)[-1] for path in spark.read.text(paths).inputFiles()}
+    n_docs = spark.range(1).select(F.lit(len(names)).alias("n_docs"))
+    counts = term_counts(document_terms(lines, per_line=False))
+    return build_index_from_counts(spark, counts, n_docs, out_dir).select(*INDEX_COLUMNS)
+
+
 def json_corpus_size(records: DataFrame) -> DataFrame:
     """Feed files count as documents even when every line is quarantined."""
     return records.agg(F.count_distinct(base_name("file_path")).alias("n_docs"))

@@ -189,3 +189,21 @@ def export_index_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_tf_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tf table as legacy text lines ``term_doc<TAB>tf``."""
     return _export_job(spark, log_tf(corpus_counts(corpus(spark, tables_dir))), "tf", "export_tf")
+
+
+def posting_skew(postings: DataFrame, share: float = 0.01) -> DataFrame:
+    """``(run, kind, term, postings, run_postings, posting_share)``: the terms that hold more
+    than ``share`` of the postings of their run and kind. A repeated posting counts once."""
+    per_term = postings.groupBy("run", "kind", "term").agg(F.count_distinct("doc_id").alias("postings"))
+    per_run = per_term.groupBy("run", "kind").agg(F.sum("postings").alias("run_postings"))
+    return (
+        per_term.join(per_run, ["run", "kind"])
+        .withColumn("posting_share", F.col("postings") / F.col("run_postings"))
+        .where(F.col("posting_share") > share)
+        .select("run", "kind", "term", "postings", "run_postings", "posting_share")
+    )
+
+
+def posting_skew_report_job(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    """Terms with very long posting lists in each legacy export run."""
+    return posting_skew(read_postings(_exports(spark, tables_dir)), share)

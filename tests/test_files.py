@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from compare import rows_of_spark
+from termweave.plans.indexing import build_index, index_text_files
 from termweave.operators.weighting import document_terms, log_tf, term_counts, weights
 from termweave.sources.corpus import corpus_documents, corpus_size
 from termweave.sources.feeds import classify_json_lines
@@ -90,3 +92,26 @@ def test_score_text_round_trip(spark, tmp_path):
     write_scores_text(scores, str(tmp_path / "scores"))
     back = read_score_files(spark, str(tmp_path / "scores"), lower_ids=True).where("status = 'valid'")
     assert {(r.doc_id, r.score) for r in back.collect()} == {("a.txt", 1.5), ("b.txt", 0.001)}
+
+
+def test_large_text_files_are_read_in_splits(spark, tmp_path):
+    """A file divided over many tasks loses no line, cuts none and counts none twice."""
+    line_ends = ["\n", "\r\n", "\r"]
+    text = "".join(f"Word{i % 7} filler number {i}, end.{line_ends[i % 3]}" for i in range(3000))
+    folder = tmp_path / "texts"
+    folder.mkdir()
+    (folder / "big file+1.txt").write_bytes(text.encode())
+    (folder / "small.txt").write_text("word1")
+    (folder / "empty.txt").write_text("")
+    names = ["big file+1.txt", "small.txt", "empty.txt"]
+    rows = [(name, (folder / name).read_bytes().decode()) for name in names]
+    whole = build_index(spark, spark.createDataFrame(rows, "doc_id string, body string"), str(tmp_path / "whole"))
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "4001")
+    try:
+        assert spark.read.text(str(folder)).rdd.getNumPartitions() > 10
+        split = index_text_files(spark, str(folder), str(tmp_path / "split"))
+        assert rows_of_spark(split) == rows_of_spark(whole.select(*split.columns))
+    finally:
+        spark.conf.set(setting, before)
