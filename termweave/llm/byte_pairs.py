@@ -57,6 +57,13 @@ def _encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
 
 
+@lru_cache(2)
+def _token_bytes(path: str) -> pa.Array:
+    """The bytes of each id, in the order of the ids."""
+    tokens = {rank: token for token, rank in _ranks(path).items()}
+    return pa.array([tokens.get(rank, b"") for rank in range(max(tokens) + 1)], pa.binary())
+
+
 def _piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where texts start, and every space between two characters that are no white
     space. Characters that could be white space outside ASCII count as such."""
@@ -121,8 +128,12 @@ def decoded(ids: Column, ranks: str) -> Column:
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        raw = {rank: token for token, rank in _ranks(ranks).items()}
-        return pa.array([b"".join(map(raw.__getitem__, ids or ())) for ids in lists.to_pylist()], pa.binary())
+        flat = _token_bytes(ranks).take(lists.flatten())
+        ends = np.append(0, np.cumsum(pc.binary_length(flat).to_numpy(zero_copy_only=False)))
+        counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+        offsets = ends[np.append(0, np.cumsum(counts))].astype(np.int32)
+        # The taken tokens lie one after another, so a text is a slice of their bytes.
+        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), flat.buffers()[2] or pa.py_buffer(b"")])
 
     return decode(ids)
 
