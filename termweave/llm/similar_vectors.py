@@ -1,11 +1,13 @@
 """Near-duplicate embeddings by a forest of random-projection trees.
 
 Each tree splits the vectors again and again at the median of a random projection.
-Vectors close to a split go to both sides, so near neighbours rarely part, and
-several trees make a missed pair rarer still. Only vectors in one leaf are compared,
-by their exact cosine; pairs found in any tree are united. The first splits are
-fitted to a sample and spread the vectors over tasks; each task goes on splitting
-its own share down to the leaves.
+Vectors close to a split go to both sides, as far from it as two linked vectors
+project apart, so linked vectors rarely part, and several trees make a missed pair
+rarer still. Only vectors in one leaf are compared, by their exact cosine; pairs found
+in any tree are united. The first splits are fitted to a sample and spread the vectors
+over tasks; each task goes on splitting its own share down to the leaves. Vectors too
+close together for a split to save work are all compared, large cells of them block by
+block in several tasks.
 """
 
 from __future__ import annotations
@@ -25,50 +27,56 @@ TREES = 4
 SAMPLE_VECTORS = 20_000  # that the first splits are fitted to, at most
 TASK_VECTORS = 10_000  # vectors per task and tree that the first splits aim at
 LEAF_VECTORS = 256
-SPILL = 0.25  # vectors this many standard deviations from a split go to both sides
+BLOCK_VECTORS = 2500  # vectors per block of a cell that no split makes smaller
+WORTH = 0.7  # with more of a cell on each side, comparing the sides takes longer than the whole
 
 
-def _split(x: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, float, float]:
-    """A random direction, the median of the projections on it, and how far the spill reaches."""
+def _split(x: np.ndarray, reach: float, rng: np.random.Generator) -> tuple[np.ndarray, float, np.ndarray, np.ndarray]:
+    """A random direction, the median of the projections on it, and which rows go to each side.
+    A median of infinity sends all to the first: the sides would be hardly smaller than the whole."""
     direction = rng.normal(size=x.shape[1])
+    direction *= np.sqrt(len(direction)) / np.linalg.norm(direction)  # vectors project as far apart as they are, on average
     at = x @ direction
-    return direction, float(np.median(at)), float(SPILL * at.std())
+    median = float(np.median(at)) if len(x) else np.inf
+    if max(np.sum(at <= median + reach), np.sum(at >= median - reach)) > WORTH * len(x):
+        median = np.inf
+    return direction, median, at <= median + reach, at >= median - reach
 
 
-def _grow(sample: np.ndarray, depth: int, rng: np.random.Generator) -> list[tuple[np.ndarray, float, float]]:
-    """The splits of a complete tree, root first; node i has the children 2i + 1 and 2i + 2."""
+def _grow(sample: np.ndarray, depth: int, reach: float, rng: np.random.Generator) -> tuple[list[tuple[np.ndarray, float]], np.ndarray]:
+    """The splits of a complete tree, root first; node i has the children 2i + 1 and 2i + 2.
+    And for each cell below them its share of the sample, or 0 if it can be split further."""
     nodes, level = [], [sample]
     for _ in range(depth):
         below = []
         for x in level:
-            direction, median, reach = _split(x if len(x) else sample, rng)
-            nodes.append((direction, median, reach))
-            at = x @ direction
-            below += [x[at <= median + reach], x[at >= median - reach]]
+            direction, median, left, right = _split(x, reach, rng)
+            nodes.append((direction, median))
+            below += [x[left], x[right]]
         level = below
-    return nodes
+    return nodes, np.array([len(x) / max(1, len(sample)) * np.isinf(_split(x, reach, rng)[1]) for x in level])
 
 
-def _leaves(x: np.ndarray, rows: np.ndarray, rng: np.random.Generator) -> Iterator[np.ndarray]:
-    if len(rows) <= LEAF_VECTORS:
-        yield rows
-        return
-    direction, median, reach = _split(x[rows], rng)
-    at = x[rows] @ direction
-    for side in (rows[at <= median + reach], rows[at >= median - reach]):
-        if len(side) < 0.95 * len(rows):
-            yield from _leaves(x, side, rng)
-        else:  # too much alike to be split: compared as they are, in blocks
-            yield side
+def _leaves(x: np.ndarray, rows: np.ndarray, reach: float, rng: np.random.Generator) -> Iterator[np.ndarray]:
+    if len(rows) > LEAF_VECTORS:
+        _, median, left, right = _split(x[rows], reach, rng)
+        if np.isfinite(median):
+            yield from _leaves(x, rows[left], reach, rng)
+            yield from _leaves(x, rows[right], reach, rng)
+            return
+    yield rows
 
 
-def _close_pairs(x: np.ndarray, rows: np.ndarray, least: float) -> Iterator[np.ndarray]:
-    """Pairs of rows i < j, each as the number i * len(x) + j."""
+def _close_pairs(x: np.ndarray, rows: np.ndarray, least: float, others: np.ndarray | None = None) -> Iterator[np.ndarray]:
+    """Pairs (i, j) of ``rows``, i < j, or of one of ``rows`` and one of ``others``, each as the number i * len(x) + j."""
     rows = np.sort(rows)
-    for i in range(0, len(rows), 1024):
-        a, b = np.nonzero(x[rows[i : i + 1024]] @ x[rows[i:]].T >= least)
-        keep = b > a
-        yield rows[i + a[keep]] * len(x) + rows[i + b[keep]]
+    step = max(16, (1 << 22) // max(1, len(rows)))
+    for i in range(0, len(rows), step):
+        second = rows[i:] if others is None else others
+        a, b = np.nonzero(x[rows[i : i + step]] @ x[second].T >= least)
+        if others is None:
+            a, b = a[b > a], b[b > a]
+        yield rows[i + a] * len(x) + second[b]
 
 
 def similar_vector_pairs(vectors: DataFrame, least: float = 0.95, trees: int = TREES) -> DataFrame:
@@ -78,7 +86,11 @@ def similar_vector_pairs(vectors: DataFrame, least: float = 0.95, trees: int = T
     depth = max(0, int(np.ceil(np.log2(max(1, min(total, SAMPLE_VECTORS * 100) / TASK_VECTORS)))))
     sample = matrix(vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_VECTORS).select("embedding").toArrow()[0])
     sample = sample / np.linalg.norm(sample, axis=1, keepdims=True) if len(sample) else sample
-    forest = [list(map(np.array, zip(*_grow(sample, depth, np.random.default_rng(t))))) for t in range(trees)]
+    reach = float(np.sqrt(max(0.0, 2 - 2 * least)))  # how far apart two vectors with this cosine are
+    forest = []
+    for t in range(trees):
+        splits, dense = _grow(sample, depth, reach, np.random.default_rng(t))
+        forest.append((list(map(np.array, zip(*splits))), np.maximum(1, np.ceil(dense * total / BLOCK_VECTORS)).astype(np.int64)))
     kind = vectors.schema["vec_id"].dataType.simpleString()
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,23 +99,43 @@ def similar_vector_pairs(vectors: DataFrame, least: float = 0.95, trees: int = T
                 continue
             x = matrix(batch.column(1))
             x = x / np.linalg.norm(x, axis=1, keepdims=True)
-            for t, splits in enumerate(forest):
+            salt = batch.column(2).to_numpy()
+            for t, (splits, blocks) in enumerate(forest):
                 row, node = np.arange(len(x)), np.zeros(len(x), np.int64)
                 for _ in range(depth):
-                    direction, median, reach = (part[node] for part in splits)
+                    direction, median = (part[node] for part in splits)
                     at = np.einsum("ij,ij->i", x[row], direction)
                     left, right = at <= median + reach, at >= median - reach
                     row, node = np.concatenate([row[left], row[right]]), np.concatenate([2 * node[left] + 1, 2 * node[right] + 2])
-                part = batch.take(pa.array(row))
-                yield pa.record_batch([pa.array(np.full(len(row), t)), pa.array(node), *part.columns], names=["tree", "cell", "vec_id", "embedding"])
+                own_blocks = blocks[node - len(blocks) + 1]
+                own = salt[row] % own_blocks
+                for other in range(own_blocks.max(initial=0)):  # a block meets every block of its cell, itself included
+                    some = other < own_blocks
+                    part, block = batch.take(pa.array(row[some])), own[some]
+                    yield pa.record_batch(
+                        {
+                            "tree": pa.array(np.full(len(block), t)),
+                            "cell": pa.array(node[some]),
+                            "low": pa.array(np.minimum(block, other)),
+                            "high": pa.array(np.maximum(block, other)),
+                            "block": pa.array(block),
+                            "vec_id": part.column(0),
+                            "embedding": part.column(1),
+                        }
+                    )
 
     def compare(key: tuple, cell: pa.Table) -> pa.Table:
         x = matrix(cell["embedding"])
         x = x / np.linalg.norm(x, axis=1, keepdims=True)
-        rng = np.random.default_rng([k.as_py() for k in key])
+        tree, node, low, high = (k.as_py() for k in key)
+        block = cell["block"].to_numpy()
+        if low == high:
+            leaves = ((rows, None) for rows in _leaves(x, np.arange(len(x)), reach, np.random.default_rng([tree, node])))
+        else:
+            leaves = [(np.flatnonzero(block == low), np.flatnonzero(block == high))]
         known, new, held = np.empty(0, np.int64), [], 0
-        for rows in _leaves(x, np.arange(len(x)), rng):
-            for pairs in _close_pairs(x, rows, least):
+        for rows, others in leaves:
+            for pairs in _close_pairs(x, rows, least, others):
                 new.append(pairs)
                 held += len(pairs)
                 if held > 1_000_000 + len(known):  # leaves overlap and find many pairs again
@@ -114,8 +146,9 @@ def similar_vector_pairs(vectors: DataFrame, least: float = 0.95, trees: int = T
         a, b = np.minimum(one, other), np.maximum(one, other)
         return pa.table({"a": pa.array(a, cell["vec_id"].type), "b": pa.array(b, cell["vec_id"].type)})
 
-    routed = vectors.mapInArrow(route, f"tree long, cell long, vec_id {kind}, embedding array<double>")
-    return routed.groupBy("tree", "cell").applyInArrow(compare, f"a {kind}, b {kind}").distinct()
+    salted = vectors.select("vec_id", "embedding", F.xxhash64("vec_id").alias("salt"))
+    routed = salted.mapInArrow(route, f"tree long, cell long, low long, high long, block long, vec_id {kind}, embedding array<double>")
+    return routed.groupBy("tree", "cell", "low", "high").applyInArrow(compare, f"a {kind}, b {kind}").distinct()
 
 
 def similar_vector_components(rows: DataFrame, least: float = 0.95) -> DataFrame:

@@ -59,6 +59,17 @@ def test_all_close_vectors_are_linked(frame):
     assert all(found[i].kept and found[i].n_links == 0 for i in range(len(x), len(rows)))
 
 
+def test_all_links_of_a_large_close_group_are_found(frame):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(2600, 64)) / 8
+    x = x[0] / np.linalg.norm(x[0]) + x * 0.19  # different vectors with cosines of about 0.95 to 0.98
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(1) - 1
+    found = similar_vectors.similar_vector_components(frame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"))
+    own = found.toPandas().set_index("vec_id").n_links.sort_index().to_numpy()
+    assert links.min() > 1000 and (own <= links).all() and own.sum() >= 0.98 * links.sum()
+
+
 def test_nearest_vectors_have_high_recall_and_exact_scores(frame):
     rows, x = vectors(4000)
     table = frame(rows, VECTORS)
