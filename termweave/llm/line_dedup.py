@@ -2,8 +2,8 @@
 
 A line that a large share of a site's pages contain is boilerplate there, however
 rare it is elsewhere. Pages are grouped by site; the pages that contain a line are
-divided by the site's pages, and lines above a ratio are dropped. Everything runs
-on Spark's built-in expressions.
+divided by the site's pages, and lines above a ratio are dropped. Copies and near
+copies of a page count as one page, so they do not make their own text boilerplate.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termweave.llm.similar_texts import similar_text_components
 from termweave.sources.store import materialize
 
 BOILERPLATE_RATIO = 0.01
@@ -20,15 +21,36 @@ SENT_KEYS = 500_000  # most line keys sent to every task, 8 MB; more are joined
 
 def boilerplate_lines(docs: DataFrame, ratio: float = BOILERPLATE_RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
     """``(source, line_key)`` of the lines that more than ``ratio`` of a site's pages, and at
-    least ``least_pages`` of them, contain. Equal texts of a site are one page here, so copies of a page do
-    not make its own text boilerplate."""
-    pages = docs.select("source", F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("page"), F.array_distinct(F.split("text", "\n")).alias("lines"))
+    least ``least_pages`` of them, contain.
+
+    Texts that are equal or share four fifths of their five-word shingles are one page
+    here. Only texts with a line that is common among different texts are compared.
+    """
+    pages = docs.select("source", F.xxhash64(F.coalesce("text", F.lit(""))).alias("page"), F.array_distinct(F.split("text", "\n")).alias("lines"))
     lines = pages.select("source", "page", F.explode("lines").alias("line")).where("trim(line) <> ''")
     on_pages = lines.select("source", "page", F.unhex(F.md5("line")).alias("line_key")).distinct()
     counts = on_pages.groupBy("source", "line_key").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
-    sites = pages.select("source", "page").distinct().groupBy("source").agg(F.count("*").alias("pages"))
-    common = counts.join(sites, counts["source"].eqNullSafe(sites["source"])).where(F.col("n") > ratio * F.col("pages"))
-    return common.select(counts["source"], "line_key")
+    sites = materialize(pages.select("source", "page").distinct().groupBy("source").agg(F.count("*").alias("pages")))
+    often = counts.join(sites, counts["source"].eqNullSafe(sites["source"])).where(F.col("n") > ratio * F.col("pages"))
+    often = materialize(often.select(counts["source"].alias("site"), F.col("line_key").alias("key")))
+    n_often = often.count()
+    if not n_often:
+        return often.select(F.col("site").alias("source"), F.col("key").alias("line_key"))
+
+    sent = F.broadcast(often) if n_often <= SENT_KEYS // 4 else often
+    found = lines.select("source", "page", F.unhex(F.md5("line")).alias("line_key"))
+    found = materialize(found.join(sent, (F.col("line_key") == F.col("key")) & F.col("source").eqNullSafe(F.col("site")), "left_semi").distinct())
+    texts = docs.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("doc_id"), "text")
+    texts = materialize(texts.join(found.select(F.col("page").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    groups = similar_text_components(texts, width=5, threshold=(4, 5)).select(F.col("doc_id").alias("page"), F.col("component_id").alias("group"))
+    grouped = materialize(found.join(groups, "page"))
+
+    copies = grouped.groupBy("source").agg((F.count_distinct("page") - F.count_distinct("group")).alias("copies"))
+    sites = sites.join(copies.withColumnRenamed("source", "site"), F.col("source").eqNullSafe(F.col("site")))
+    sites = sites.select("site", (F.col("pages") - F.col("copies")).alias("pages"))
+    counts = grouped.select("source", "line_key", "group").distinct().groupBy("source", "line_key").agg(F.count("*").alias("n"))
+    common = counts.where(F.col("n") >= least_pages).join(sites, F.col("source").eqNullSafe(F.col("site"))).where(F.col("n") > ratio * F.col("pages"))
+    return common.select("source", "line_key")
 
 
 def drop_boilerplate(docs: DataFrame, ratio: float = BOILERPLATE_RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:

@@ -91,6 +91,16 @@ def test_lines_common_on_their_site_go(frame):
     assert (kept[200], kept[201], kept[202]) == (None, "menu", "")
 
 
+def test_near_copies_on_one_site_keep_their_text(frame):
+    rng = random.Random(6)
+    article = [prose(rng, 12) for _ in range(12)]
+    near = ["\n".join([*article[:i], article[i] + " edited", *article[i + 1 :]]) for i in range(8)]
+    rows = [(i, f"{prose(rng, 30)}\nfoot", "site", "e", 1, 2) for i in range(200)] + [(1000 + i, f"{text}\nfoot", "site", "e", 1, 2) for i, text in enumerate(near)]
+    kept = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(frame(rows, SCHEMA)).collect()}
+    assert [kept[1000 + i] for i in range(8)] == near
+    assert all(kept[i] == rows[i][1].removesuffix("\nfoot") for i in range(200))
+
+
 def test_class_model_counts_exactly_and_beats_word_frequencies(frame, texts):
     docs = frame(texts, SCHEMA)
     model = class_model.train_class_model(docs)
