@@ -41,7 +41,12 @@ def boilerplate_lines(docs: DataFrame, ratio: float = BOILERPLATE_RATIO, least_p
     found = lines.select("source", "page", F.unhex(F.md5("line")).alias("line_key"))
     found = materialize(found.join(sent, (F.col("line_key") == F.col("key")) & F.col("source").eqNullSafe(F.col("site")), "left_semi").distinct())
     texts = docs.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("doc_id"), "text")
-    texts = materialize(texts.join(found.select(F.col("page").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    held = found.select(F.col("page").alias("doc_id")).distinct()
+    if held.count() <= SENT_KEYS:
+        texts = texts.join(F.broadcast(held), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    else:  # copies go first, so that those of one text do not meet in one task
+        texts = texts.dropDuplicates(["doc_id"]).join(held, "doc_id", "left_semi")
+    texts = materialize(texts)
     groups = similar_text_components(texts, width=5, threshold=(4, 5)).select(F.col("doc_id").alias("page"), F.col("component_id").alias("group"))
     grouped = materialize(found.join(groups, "page"))
 
