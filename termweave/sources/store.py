@@ -19,9 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for job outputs and streaming checkpoints."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
+    """The shared folder for job outputs and streaming checkpoints: ``spark.checkpoint.dir``
+    or, where the configuration leaves it out, the folder given to ``setCheckpointDir``."""
+    context = spark.sparkContext
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or context.getConf().get("spark.checkpoint.dir", None)
+        or context.getCheckpointDir()
     )
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")

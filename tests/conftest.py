@@ -1,4 +1,3 @@
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -8,10 +7,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
-
-def data_root() -> Path:
-    """Folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
-    return Path(os.environ["TEST_DATA_DIR"])
+from compare import data_root
 
 
 @pytest.fixture(scope="session")
@@ -26,8 +22,8 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getConf().get("spark.checkpoint.dir", None)):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="termweave-tests-"))
+    if session.sparkContext.getConf().get("spark.checkpoint.dir") is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="termweave-tests-"))
     yield session
 
 
