@@ -109,12 +109,14 @@ def near_words(words: DataFrame, bucket_words: int = BUCKET_WORDS) -> DataFrame:
     rows = materialize(sides.withColumn("key", F.xxhash64("shorter", "front", part)))
     buckets = rows.count() // bucket_words + 1
     large = rows.groupBy("key").agg(F.ceil(F.count("*") / bucket_words).alias("blocks")).where("blocks > 1")
-    # A half that very many words share has several indexes; every word is looked up in all, and is in one.
+    # A half that very many words share has indexes of its own; every word is looked up in all, and is in one.
     spread = rows.join(large, "key", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     spread = spread.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     own = F.pmod(F.xxhash64("word"), F.col("blocks")) == F.col("block")
-    placed = spread.select(F.pmod(F.xxhash64("key", "block"), F.lit(buckets)).alias("bucket"), "word", "n", "shorter", "front", own.alias("own"))
-    found = placed.groupBy("bucket").applyInArrow(_search_bucket, _FOUND)
+    split = F.when(F.col("blocks") > 1, F.col("key")).alias("split")
+    bucket = F.when(F.col("blocks") > 1, F.col("block")).otherwise(F.pmod("key", F.lit(buckets))).alias("bucket")
+    placed = spread.select(split, bucket, "word", "n", "shorter", "front", own.alias("own"))
+    found = placed.groupBy("split", "bucket").applyInArrow(_search_bucket, _FOUND)
     best = F.min(F.struct((-F.col("form_n")).alias("order"), "form", "form_n")).alias("best")
     return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best).select("word", "n_near", "best.form", "best.form_n")
 
