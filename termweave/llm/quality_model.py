@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.llm.words import find_words, hash_runs
+from termweave.llm.words import find_words, hash_runs, text_blocks
 
 PASSAGE_WORDS = 64
 TRAINING_TEXTS = 3000  # labelled rows that the model is fitted to, at most
@@ -124,10 +124,11 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, texts: int = TRAININ
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, passages = encode_passages(batch.column(0))
-            ends = np.append(0, np.cumsum(passages))
-            rows = [x[a:b].tobytes() for a, b in zip(ends, ends[1:])]
-            yield pa.record_batch([pa.array(rows, pa.binary()), batch.column(1).cast(pa.int32())], names=["x", "quality"])
+            for rows in text_blocks(batch.column(0)):
+                x, passages = encode_passages(batch.column(0)[rows])
+                ends = np.append(0, np.cumsum(passages))
+                bags = [x[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+                yield pa.record_batch([pa.array(bags, pa.binary()), batch.column(1)[rows].cast(pa.int32())], names=["x", "quality"])
 
     bags = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "quality")
     rows = bags.mapInArrow(encode, "x binary, quality int").toArrow()
@@ -150,7 +151,8 @@ def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.score(*encode_passages(texts)), pa.float64())
+        each = [model.score(*encode_passages(texts[rows])) for rows in text_blocks(texts)]
+        return pa.array(np.concatenate([np.empty(0), *each]), pa.float64())
 
     return docs.withColumn("score", score("text"))
 

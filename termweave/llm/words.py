@@ -7,6 +7,7 @@ the column's buffer, so no Python object is made per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -36,6 +37,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def text_blocks(texts: pa.Array, size: int = 1 << 21) -> Iterator[slice]:
+    """Rows of a text column in blocks of at most ``size`` bytes, or of one longer text."""
+    ends, at = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)), 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right")))
+        yield slice(at, to)
+        at = to
+
+
 def hash_runs(data: np.ndarray, starts: np.ndarray, value: np.ndarray = BYTE_VALUE) -> np.ndarray:
     """The hash of each run of bytes from one start to the next; bytes of value 0 at its end don't count."""
     hashes, at = np.empty(len(starts), np.uint64), 0
