@@ -8,7 +8,7 @@ copies of a page count as one page, so they do not make their own text boilerpla
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.llm.similar_texts import similar_text_components
@@ -16,12 +16,20 @@ from termweave.sources.store import materialize
 
 BOILERPLATE_RATIO = 0.01
 LEAST_PAGES = 5
+SMALL_SITE_RATIO = 0.8  # on fewer pages than that, a line must be on more than this share of the site
 SENT_KEYS = 500_000  # most line keys sent to every task, 8 MB; more are joined by site
 
 
+def _is_common(ratio: float, least_pages: int) -> Column:
+    """Whether a line on ``n`` of a site's ``pages`` is boilerplate."""
+    n, pages = F.col("n"), F.col("pages")
+    return (n > ratio * pages) & ((n >= least_pages) | (n >= 2) & (n > SMALL_SITE_RATIO * pages))
+
+
 def boilerplate_lines(docs: DataFrame, ratio: float = BOILERPLATE_RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
     """``(source, line_key)`` of the lines that more than ``ratio`` of a site's pages, and at
-    least ``least_pages`` of them, contain.
+    least ``least_pages`` of them, contain. A line on fewer pages, but two at least, counts if it
+    is on more than ``SMALL_SITE_RATIO`` of them, as a footer of a small site is.
 
     Texts that are equal or share four fifths of their five-word shingles are one page
     here. Only texts with a line that is common among different texts are compared.
@@ -29,9 +37,9 @@ def boilerplate_lines(docs: DataFrame, ratio: float = BOILERPLATE_RATIO, least_p
     pages = docs.select("source", F.xxhash64(F.coalesce("text", F.lit(""))).alias("page"), F.array_distinct(F.split("text", "\n")).alias("lines"))
     lines = pages.select("source", "page", F.explode("lines").alias("line")).where("trim(line) <> ''")
     on_pages = lines.select("source", "page", F.unhex(F.md5("line")).alias("line_key")).distinct()
-    counts = on_pages.groupBy("source", "line_key").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
+    counts = on_pages.groupBy("source", "line_key").agg(F.count("*").alias("n")).where("n >= 2")
     sites = materialize(pages.select("source", "page").distinct().groupBy("source").agg(F.count("*").alias("pages")))
-    often = counts.join(sites, counts["source"].eqNullSafe(sites["source"])).where(F.col("n") > ratio * F.col("pages"))
+    often = counts.join(sites, counts["source"].eqNullSafe(sites["source"])).where(_is_common(ratio, least_pages))
     often = materialize(often.select(counts["source"].alias("site"), F.col("line_key").alias("key")))
     n_often = often.count()
     if not n_often:
@@ -54,7 +62,7 @@ def boilerplate_lines(docs: DataFrame, ratio: float = BOILERPLATE_RATIO, least_p
     sites = sites.join(copies.withColumnRenamed("source", "site"), F.col("source").eqNullSafe(F.col("site")))
     sites = sites.select("site", (F.col("pages") - F.col("copies")).alias("pages"))
     counts = grouped.select("source", "line_key", "group").distinct().groupBy("source", "line_key").agg(F.count("*").alias("n"))
-    common = counts.where(F.col("n") >= least_pages).join(sites, F.col("source").eqNullSafe(F.col("site"))).where(F.col("n") > ratio * F.col("pages"))
+    common = counts.join(sites, F.col("source").eqNullSafe(F.col("site"))).where(_is_common(ratio, least_pages))
     return common.select("source", "line_key")
 
 
@@ -71,10 +79,11 @@ def drop_boilerplate(docs: DataFrame, ratio: float = BOILERPLATE_RATIO, least_pa
     sites = materialize(common.select(F.col("source").alias("common_source"), "common_keys"))
     if sites.agg(F.coalesce(F.sum(F.size("common_keys") + 4), F.lit(0))).first()[0] <= SENT_KEYS:
         sites = F.broadcast(sites)  # the texts then stay where they are
-    joined = docs.join(sites, docs["source"].eqNullSafe(sites["common_source"]), "left")
-    kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("common_keys", F.unhex(F.md5(line))) | (F.trim(line) == ""))
-    text = F.when(F.col("common_keys").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    renewed = joined.withColumn("text", text)
+    # The row is kept as one value, as its own columns may have any name.
+    joined = docs.select(F.struct("*").alias("doc")).join(sites, F.col("doc.source").eqNullSafe(F.col("common_source")), "left")
+    kept = F.filter(F.split("doc.text", "\n"), lambda line: ~F.array_contains("common_keys", F.unhex(F.md5(line))) | (F.trim(line) == ""))
+    text = F.when(F.col("common_keys").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
+    renewed = joined.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
     if "n_chars" in docs.columns:
         renewed = renewed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return renewed.select(docs.columns)

@@ -75,6 +75,8 @@ class _Blocks(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_TAGS:
             self.finish()
+            if self.stack and self.stack[-1][0] == "head":  # a page may leave out </head>
+                self.handle_endtag("head")
             if tag in ("p", "li", "td", "tr", "option") and self.stack and self.stack[-1][0] == tag:
                 self.handle_endtag(tag)
         if tag == "br":

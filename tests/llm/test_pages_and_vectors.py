@@ -31,10 +31,10 @@ def test_main_text_is_found_with_and_without_telling_names(frame):
     say = "The bridge was closed for the night, and the last tram went back empty. "
     named = f"<nav><a href='/'>Home</a></nav><article><h1>Bridge &amp; tram</h1><p>{say}<br>{say}<p>  Two \n words </p></article><div class='comments'><p>{say}</p></div>"
     plain = f"<script>var a='<p>';</script><div class='menu'><a href='/'>Home</a></div><div class='content'><h2>Bridge</h2><p>{say * 2}</p></div><footer>© A</footer>"
-    pages = frame([(1, "u", named, None), (2, "u", plain, None), (3, "u", None, None), (4, None, "", "old"), (1, "u", named, None)], PAGES)
+    pages = frame([(1, "u", named, None), (2, "u", plain, None), (3, "u", None, None), (4, None, "", "old"), (1, "u", named, None), (5, "u", f"<head><title>T</title><body><article><p>{say}</article>", None)], PAGES)
     texts = [(r.page_id, r.text) for r in main_text.extract_main_text(pages, main_text.train_block_field(pages)).collect()]
     line = say.strip()
-    assert sorted(texts) == [(1, f"Bridge & tram\n{line} {line}\nTwo words")] * 2 + [(2, f"Bridge\n{line} {line}"), (3, ""), (4, "")]
+    assert sorted(texts) == [(1, f"Bridge & tram\n{line} {line}\nTwo words")] * 2 + [(2, f"Bridge\n{line} {line}"), (3, ""), (4, ""), (5, line)]
 
 
 def vectors(n: int) -> tuple[list[tuple], np.ndarray]:

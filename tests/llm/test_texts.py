@@ -91,6 +91,13 @@ def test_lines_common_on_their_site_go(frame):
     assert (kept[200], kept[201], kept[202]) == (None, "menu", "")
 
 
+def test_footers_of_small_sites_go_whatever_the_columns_are_called(frame):
+    rows = [(f"article {i} of site {i // 4}\nfoot {i // 4}", f"site{i // 4}", "a", "b", "c") for i in range(12)] + [("only page\nfoot", "one", None, None, None)]
+    kept = line_dedup.drop_boilerplate(frame(rows, "text string, source string, common_keys string, common_source string, doc string"))
+    assert kept.columns == ["text", "source", "common_keys", "common_source", "doc"]
+    assert sorted(r.text for r in kept.collect()) == sorted([f"article {i} of site {i // 4}" for i in range(12)] + ["only page\nfoot"])
+
+
 def test_near_copies_on_one_site_keep_their_text(frame):
     rng = random.Random(6)
     article = [prose(rng, 12) for _ in range(12)]
