@@ -81,6 +81,10 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct shingles of ``width`` words, sorted. A shorter text has
     its whole word sequence as one shingle; a text without words has none."""
+    return [shingles for rows in text_blocks(texts) for shingles in _block_shingles(texts[rows], width)]
+
+
+def _block_shingles(texts: pa.Array, width: int) -> list[np.ndarray]:
     words, first = hash_words(texts)
     runs = np.zeros(max(0, len(words) - width + 1), np.uint64)
     for k in range(width):
