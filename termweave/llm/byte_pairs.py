@@ -34,7 +34,7 @@ from termweave.sources.store import materialize
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 10
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 22
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 # The bytes that can end white space outside ASCII, those before them, and those that can begin it.
 _WIDE_END = np.arange(256) >= 128
