@@ -85,18 +85,23 @@ def stored_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_index(spark, corpus(spark, tables_dir), out, [table_path(tables_dir, "corpus_files")])
 
 
-def searchable_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored corpus index, built only if none exists for the source's present files.
+def corpus_state_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """The folder of a table derived from the present files of ``corpus_files``.
 
-    The index's folder is named by the paths, sizes and modification times of the
-    files of ``corpus_files``, so a changed source gets an index of its own.
+    It is named by their paths, sizes and modification times, so a changed source gets
+    a folder of its own.
     """
-    path = table_path(tables_dir, "corpus_files")
-    files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    source = spark.read.parquet(table_path(tables_dir, "corpus_files"))
+    files = source.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
     n, state = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
-    out = f"{store.work_root(spark)}/termweave/searchable_index/{n}_{state}"
+    return f"{store.work_root(spark)}/termweave/{name}/{n}_{state}"
+
+
+def searchable_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored corpus index, built only if none exists for the source's present files."""
+    out = corpus_state_dir(spark, tables_dir, "searchable_index")
     if store.current_version(spark, out) is None:
-        build_index(spark, corpus(spark, tables_dir), out, [path])
+        build_index(spark, corpus(spark, tables_dir), out, [table_path(tables_dir, "corpus_files")])
     return store.read_current(spark, out, part="index")
 
 
