@@ -39,10 +39,24 @@ def corpus_counts(documents: DataFrame) -> DataFrame:
     return term_counts(document_terms(documents.select("doc_id", "body"), per_line=True))
 
 
+def text_counts(texts: DataFrame) -> DataFrame:
+    """``(term, doc_id, cnt)`` of feed texts ``(doc_id, text)``, each tokenized whole."""
+    return term_counts(document_terms(texts.select("doc_id", F.col("text").alias("body")), per_line=False))
+
+
 def json_counts(records: DataFrame) -> DataFrame:
-    """``(term, doc_id, cnt)`` of usable JSON-lines records, each text tokenized whole."""
-    texts = scan_json_text(records).select("doc_id", F.col("text").alias("body"))
-    return term_counts(document_terms(texts, per_line=False))
+    """``(term, doc_id, cnt)`` of usable JSON-lines records."""
+    return text_counts(scan_json_text(records))
+
+
+def stored_json_lines(spark: SparkSession, records: DataFrame, out_dir: str) -> DataFrame:
+    """Classified feed lines, parsed once and stored together with the quarantine of the
+    unusable ones: ``(doc_id, file_path, line_no, text, reason)``."""
+    store.write_parquet(classify_json_lines(records).drop("line"), f"{out_dir}/lines")
+    lines = spark.read.parquet(f"{out_dir}/lines")
+    quarantine = lines.where(F.col("reason").isNotNull()).select("file_path", "line_no", "reason")
+    store.write_parquet(quarantine, f"{out_dir}/quarantine")
+    return lines
 
 
 def build_index_from_counts(
@@ -150,11 +164,9 @@ def documents_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def json_word_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of every term in every JSON-lines feed file, stored with the
     quarantined lines; returns the stored counts."""
-    records = read_table(spark, tables_dir, "json_records")
     out = store.new_run_dir(spark, "json_word_counts")
-    quarantine = classify_json_lines(records).where(F.col("reason").isNotNull())
-    store.write_parquet(quarantine.select("file_path", "line_no", "reason"), f"{out}/quarantine")
-    counts = json_counts(records).select("doc_id", "term", "cnt")
+    lines = stored_json_lines(spark, read_table(spark, tables_dir, "json_records"), out)
+    counts = text_counts(lines.where(F.col("reason").isNull())).select("doc_id", "term", "cnt")
     store.write_parquet(counts, f"{out}/counts", mode="overwrite", sort_by=["doc_id", "term"])
     return spark.read.parquet(f"{out}/counts")
 
@@ -166,9 +178,7 @@ def strict_json_word_counts_job(spark: SparkSession, tables_dir: str) -> DataFra
     is stored with the reason. Lines are parsed once and stored for both results.
     """
     out = store.new_run_dir(spark, "strict_json_word_counts")
-    lines = classify_json_lines(read_table(spark, tables_dir, "json_records"))
-    store.write_parquet(lines.select("file_path", "line_no", "text", "reason"), f"{out}/lines")
-    lines = spark.read.parquet(f"{out}/lines")
+    lines = stored_json_lines(spark, read_table(spark, tables_dir, "json_records"), out)
     bad = lines.where(F.col("reason").isNotNull())
     first_bad = bad.groupBy("file_path").agg(F.min(F.struct("line_no", "reason")).alias("first"))
     store.write_parquet(first_bad.select("file_path", "first.*"), f"{out}/failed_feeds")
@@ -201,13 +211,9 @@ def index_json_corpus_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF index over the JSON-lines feeds, one document per feed file."""
     records = read_table(spark, tables_dir, "json_records")
     out = store.new_run_dir(spark, "json_index")
-    store.write_parquet(
-        classify_json_lines(records).where(F.col("reason").isNotNull()).select("file_path", "line_no", "reason"),
-        f"{out}/quarantine",
-    )
-    return build_index_from_counts(spark, json_counts(records), json_corpus_size(records), out).select(
-        *INDEX_COLUMNS
-    )
+    lines = stored_json_lines(spark, records, out)
+    counts = text_counts(lines.where(F.col("reason").isNull()))
+    return build_index_from_counts(spark, counts, json_corpus_size(records), f"{out}/index").select(*INDEX_COLUMNS)
 
 
 def index_mixed_corpus_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ CREATE OR REPLACE VIEW json_lines AS
                 WHEN json_type(lower_term(line)) <> 'OBJECT' THEN 'not_object'
                 WHEN json_extract_string(lower_term(line), '$.text') IS NULL THEN 'no_text' END AS reason,
            CASE WHEN json_valid(lower_term(line)) AND json_type(lower_term(line)) = 'OBJECT'
-                THEN json_extract_string(lower_term(line), '$.text') END AS text
+                THEN CASE json_type(lower_term(line), '$.text') WHEN 'DOUBLE' THEN CAST(CAST(json_extract_string(lower_term(line), '$.text') AS DOUBLE) AS VARCHAR)
+                          ELSE json_extract_string(lower_term(line), '$.text') END END AS text
     FROM json_records;
 CREATE OR REPLACE VIEW json_tokens AS
     SELECT doc_id, line_terms(text)[j] AS term FROM json_lines, range(1, len(line_terms(text)) + 1) t(j)

@@ -14,31 +14,15 @@ from termweave.functions.text import base_name
 
 _RECORD = "struct<text:string,_corrupt_record:string>"
 _OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record"}
-# A JSON number given as the value of a "text" member, captured as written.
-_NUMERIC_TEXT = r'"text"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}]'
-
-
-def _as_written(lowered: F.Column, parsed_text: F.Column) -> F.Column:
-    """The text value with a number spelled as in the line ('1.50' stays '1.50').
-
-    The JSON reader re-spells decimals; the raw spelling is taken only when the
-    line has a single "text" key (so it cannot belong to a nested object) and it
-    denotes the same number the reader parsed.
-    """
-    raw = F.regexp_extract(lowered, _NUMERIC_TEXT, 1)
-    single = F.size(F.regexp_extract_all(lowered, F.lit(r'"text"\s*:'), 0)) == 1
-    same = (raw != "") & single & (raw.try_cast("double") == parsed_text.try_cast("double"))
-    return F.when(same, raw).otherwise(parsed_text)
-
 
 def classify_json_lines(records: DataFrame) -> DataFrame:
     """Parse every raw line once: ``doc_id, file_path, line_no, line, text, reason``.
 
     ``reason`` is null for a usable record, else the first that applies: 'blank'
     (empty or white space only), 'malformed' (not JSON), 'not_object' (JSON but
-    not an object) or 'no_text' (no ``text`` member, or null). A number keeps its
-    JSON spelling as text. Only lines that fail the record parse are parsed a
-    second time, to tell malformed JSON from JSON that is not an object.
+    not an object) or 'no_text' (no ``text`` member, or null). Members may repeat, also
+    after lower-casing; the last one counts. A number is text by its value: 42 is '42',
+    1.50 is '1.5' and 1e3 is '1000.0'.
     """
     lowered = F.lower("line")
     parsed = F.from_json(lowered, _RECORD, _OPTIONS)
@@ -46,14 +30,14 @@ def classify_json_lines(records: DataFrame) -> DataFrame:
         base_name("file_path").alias("doc_id"), "file_path", "line_no", "line", parsed.alias("_p")
     )
     corrupt = F.col("_p._corrupt_record").isNotNull()
-    # The record reader tolerates single quotes and text after a complete object.
-    # Inside an array both are errors, and a second value is a second element.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.lower("line"), F.lit("]")))
-    loose = ~corrupt & (wrapped.isNull() | F.try_variant_get(wrapped, "$[1]", "variant").isNotNull())
+    # The record reader tolerates single quotes and text after a complete object. Inside an
+    # array both are errors, and a second value is a second element. Only text after
+    # a closing bracket of its own gets past that.
+    wrapped = F.from_json(F.concat(F.lit("["), F.lower("line"), F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    one_value = F.coalesce(F.size(wrapped) == 1, F.lit(False)) & (corrupt | F.col("line").rlike(r"\}\s*$"))
     reason = (
         F.when(F.col("line").rlike(r"^\s*$"), F.lit("blank"))
-        .when(loose, F.lit("malformed"))
-        .when(corrupt & F.try_parse_json(F.lower("line")).isNull(), F.lit("malformed"))
+        .when(~one_value, F.lit("malformed"))
         .when(corrupt, F.lit("not_object"))
         .when(F.col("_p.text").isNull(), F.lit("no_text"))
     )
@@ -62,7 +46,7 @@ def classify_json_lines(records: DataFrame) -> DataFrame:
         "file_path",
         "line_no",
         "line",
-        F.when(reason.isNull(), _as_written(F.lower("line"), F.col("_p.text"))).alias("text"),
+        F.when(reason.isNull(), F.col("_p.text")).alias("text"),
         reason.alias("reason"),
     )
 

@@ -228,8 +228,16 @@ def test_number_in_order_matches_row_number(spark):
     assert whole == {r.doc: r.p for r in df.withColumn("p", F.row_number().over(w_all)).collect()}
 
 
-def test_json_numbers_keep_their_spelling(spark):
-    lines = ['{"text": 1.50}', '{"text":1e5, "id": 1}', '{"text": 42}', '{"text": "1.50"}', '{"meta": {"text": 7}, "text": 7.0}']
-    records = spark.createDataFrame([("/f/x", i, l) for i, l in enumerate(lines)], "file_path string, line_no bigint, line string")
+def test_json_numbers_are_text_by_their_value(spark):
+    lines = ['{"text": 1.50}', '{"text":1e3, "id": 1}', '{"text": 42}', '{"text": "1.50"}', '{"meta": {"text": 7}, "text": 7.0}']
+    records = spark.createDataFrame([("/f/a.jsonl", i, line) for i, line in enumerate(lines)], "file_path string, line_no long, line string")
     got = [r.text for r in classify_json_lines(records).orderBy("line_no").collect()]
-    assert got == ["1.50", "1e5", "42", "1.50", "7.0"]
+    assert got == ["1.5", "1000.0", "42", "1.50", "7.0"]
+
+
+def test_repeated_json_members_count_but_loose_json_does_not(spark):
+    good = ['{"text":"a","x":{"k":1,"K":2}}', '{"TEXT":"x","text":"a"}', ' {"text":"a"} ']
+    loose = ["{'text':'a'}", '{"text":"a"} x', '{"text":"a"}{"text":"b"}', '{"text":"a"},{"text":"b"}', '{"text":"a"}]', '{"text":"a",}', '{"text":"a"']
+    records = spark.createDataFrame([("/f/a.jsonl", i, line) for i, line in enumerate(good + loose)], "file_path string, line_no long, line string")
+    got = [(r.text, r.reason) for r in classify_json_lines(records).orderBy("line_no").collect()]
+    assert got == [("a", None)] * len(good) + [(None, "malformed")] * len(loose)
