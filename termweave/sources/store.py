@@ -92,7 +92,14 @@ def write_parquet(
     df.write.mode(mode).parquet(path)
 
 
-def _read_text_file(spark: SparkSession, path: str) -> str | None:
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders in a folder."""
+    fs, p = _fs(spark, path)
+    return [str(entry.getPath().getName()) for entry in fs.listStatus(p)]
+
+
+def read_text_file(spark: SparkSession, path: str) -> str | None:
+    """The first line of a small file, or None if it does not exist."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return None
@@ -106,7 +113,7 @@ def _read_text_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def _write_text_file(spark: SparkSession, path: str, text: str) -> None:
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs(spark, path)
     out = fs.create(p, True)
     try:
@@ -117,7 +124,7 @@ def _write_text_file(spark: SparkSession, path: str, text: str) -> None:
 
 def current_version(spark: SparkSession, table: str) -> str | None:
     """Path of the version a versioned table's readers should use, or None."""
-    name = _read_text_file(spark, f"{table}/_CURRENT")
+    name = read_text_file(spark, f"{table}/_CURRENT")
     return f"{table}/{name.strip()}" if name else None
 
 
@@ -129,7 +136,7 @@ def commit_version(spark: SparkSession, table: str, version_path: str) -> None:
     """Point readers at a completely written version (atomic rename of the pointer)."""
     name = version_path.rstrip("/").rsplit("/", 1)[1]
     tmp = f"{table}/._CURRENT-{uuid.uuid4().hex[:8]}"
-    _write_text_file(spark, tmp, name)
+    write_text_file(spark, tmp, name)
     _, p_tmp = _fs(spark, tmp)
     _, p_cur = _fs(spark, f"{table}/_CURRENT")
     jvm = spark.sparkContext._jvm

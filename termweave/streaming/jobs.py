@@ -21,6 +21,7 @@ from termweave.plans.changes import (
     current_state,
     distinct_changes,
     incremental_index_update,
+    maintained_index,
     merge_state,
     overlay,
 )
@@ -148,7 +149,7 @@ def index_maintenance_stream(
 
     stream = read_stream(spark, changes_path, CORPUS_CHANGES, max_files_per_trigger)
     run_to_end(stream, on_batch, f"{run}/_checkpoint")
-    return store.read_current(spark, index_dir, part="index").select("term", "doc_id", "weight")
+    return maintained_index(spark, index_dir)
 
 
 def streaming_index_maintenance_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from termweave.plans import indexing
-from termweave.sources import store
+from compare import rows_of_spark
+from termweave.plans import changes, indexing
+from termweave.sources import buckets, store
+from termweave.sources.corpus import corpus_documents
 from termweave.sources.feeds import scan_json_text
 
 DOCS = "doc_id string, body string"
@@ -53,3 +55,37 @@ def test_bad_feed_lines_can_fail_the_job(spark):
     assert scan_json_text(lines).count() == 1
     with pytest.raises(PySparkException, match="/f/a 2 malformed"):
         scan_json_text(lines, fail_fast=True).collect()
+
+
+def test_a_change_writes_only_the_buckets_of_its_document(spark, tmp_path):
+    # Made-up listing of 40 files; two of them form one document.
+    table, at = str(tmp_path / "index"), "2026-01-01 00:00:00"
+    listed = [(f"/a/f{i}.txt", f"word{i} the") for i in range(39)] + [("/b/f7.txt", "other the")]
+    files = spark.createDataFrame(listed, "path string, body string").selectExpr(
+        "path", "false AS is_dir", "octet_length(body) AS size_bytes", f"timestamp '{at}' AS modified_at", "body"
+    )
+
+    def state_of(*rows):
+        feed = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "change_id long, path string, op string, body string")
+        return changes.change_state(feed.selectExpr("change_id", "path", "op", f"timestamp '{at}' AS changed_at", f"timestamp '{at}' AS received_at", "body"))
+
+    def folders():
+        manifest = buckets.current_manifest(spark, table)
+        return {(part, b): folder for part in ("path_counts", "tf") for b, folder in manifest[part].items()}
+
+    def rebuilt(state):
+        docs = corpus_documents(changes.overlay(files, state))
+        return rows_of_spark(indexing.build_index(spark, docs, f"{tmp_path}/{state.count()}"))
+
+    before = rows_of_spark(changes.build_maintained_index(spark, table, files))
+    assert before == rebuilt(state_of())
+    first, steps = folders(), [state_of(), state_of(("/a/f7.txt", "modify", "new text")), state_of(("/a/f7.txt", "modify", "new text"), ("/a/f3.txt", "delete", None))]
+    for old, new in zip(steps, steps[1:]):
+        index = changes.incremental_index_update(spark, table, files, old, new)
+        assert rows_of_spark(index) == rebuilt(new)
+        now = folders()
+        moved = {key for key in first.keys() | now.keys() if first.get(key) != now.get(key)}
+        assert len(moved) == 2 and len({bucket for _, bucket in moved}) == 1  # the counts and the postings of one bucket
+        first = now
+    unchanged = changes.incremental_index_update(spark, table, files, steps[-1], steps[-1])
+    assert folders() == first and unchanged.count() > 0
