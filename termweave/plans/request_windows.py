@@ -17,6 +17,7 @@ from termweave.functions.text import query_words
 from termweave.plans.requests import rejection_reason
 
 SESSION_GAP_SECONDS = 30 * 60
+FAILURE_GAP_SECONDS = 10 * 60
 LATE_SECONDS = 10 * 60
 TRENDING_TOP = 10
 
@@ -61,11 +62,13 @@ def trending(requests: DataFrame, top: int = TRENDING_TOP) -> DataFrame:
     )
 
 
-def sessions(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """``(user_token, session_start, session_end, requests)`` per caller session.
+def caller_runs(requests: DataFrame, gap_seconds: int) -> DataFrame:
+    """``(user_token, start, end, requests, first)``: each caller's runs of requests, in
+    microseconds; ``first`` holds the times of a run's first three requests.
 
-    A session is a maximal run of a caller's requests, ordered by issue time and
-    request id, each at most ``gap_seconds`` after the previous one.
+    A run is a maximal series of a caller's requests, ordered by issue time and request
+    id, each at most ``gap_seconds`` after the previous one. Runs are found within days
+    and then joined, so a busy caller is spread over many tasks.
     """
     gap = gap_seconds * 1_000_000
     known = requests.where(F.col("user_token").isNotNull()).select(
@@ -73,20 +76,46 @@ def sessions(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
     )
     day = F.floor(F.col("t") / (86400 * 1_000_000))
     by_day = Window.partitionBy("user_token", "day").orderBy("t", "request_id")
+    in_run = Window.partitionBy("user_token", "day", "sid").orderBy("t", "request_id")
     pieces = (
         known.withColumn("day", day)
         .withColumn("new", F.coalesce(F.col("t") - F.lag("t").over(by_day) > gap, F.lit(True)).cast("int"))
         .withColumn("sid", F.sum("new").over(by_day))
+        .withColumn("early", F.when(F.row_number().over(in_run) <= 3, F.col("t")))
         .groupBy("user_token", "day", "sid")
-        .agg(F.min("t").alias("start"), F.max("t").alias("end"), F.count(F.lit(1)).alias("n"))
+        .agg(F.min("t").alias("start"), F.max("t").alias("end"), F.count(F.lit(1)).alias("n"), F.collect_list("early").alias("first"))
     )
     by_user = Window.partitionBy("user_token").orderBy("start", "day", "sid")
-    merged = (
+    return (
         pieces.withColumn("new", F.coalesce(F.col("start") - F.lag("end").over(by_user) > gap, F.lit(True)).cast("int"))
-        .withColumn("session", F.sum("new").over(by_user))
-        .groupBy("user_token", "session")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("requests"))
+        .withColumn("run", F.sum("new").over(by_user))
+        .groupBy("user_token", "run")
+        .agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.sum("n").alias("requests"),
+            F.slice(F.array_sort(F.flatten(F.collect_list("first"))), 1, 3).alias("first"),
+        )
+        .drop("run")
+    )
+
+
+def failure_bursts(failed: DataFrame, gap_seconds: int = FAILURE_GAP_SECONDS) -> DataFrame:
+    """``(user_token, burst_start, alert_at, failures)`` per burst of at least three failed
+    requests of one caller; the third one raises the alert."""
+    bursts = caller_runs(failed, gap_seconds).where("requests >= 3")
+    return bursts.select(
+        "user_token",
+        F.timestamp_micros("start").alias("burst_start"),
+        F.timestamp_micros(F.col("first")[2]).alias("alert_at"),
+        F.col("requests").cast("bigint").alias("failures"),
     )
+
+
+def sessions(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """``(user_token, session_start, session_end, requests)`` per caller session: a run of
+    requests without more than ``gap_seconds`` of silence."""
+    merged = caller_runs(requests, gap_seconds)
     return merged.select(
         "user_token",
         F.timestamp_micros("start").alias("session_start"),

@@ -9,6 +9,8 @@ twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from termweave.plans.changes import (
 )
 from termweave.plans.indexing import json_counts, searchable_index
 from termweave.plans.requests import valid_requests
+from termweave.plans.search_reports import failed_requests
 from termweave.plans.searching import answer_requests
 from termweave.sources import store
 from termweave.sources.feeds import json_quarantine
@@ -178,11 +181,17 @@ REPORTS = {
     "delay": (request_windows.delay, ["window_start"], _hour_key, []),
     "trending": (request_windows.trending, ["window_start"], _hour_key, []),
     "sessions": (request_windows.sessions, ["user_token"], _user_bucket, ["user_token"]),
+    "failure_bursts": (request_windows.failure_bursts, ["user_token"], _user_bucket, ["user_token"]),
 }
 
 
 def request_report_stream(
-    spark: SparkSession, log_path: str, report: str, run: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    log_path: str,
+    report: str,
+    run: str,
+    max_files_per_trigger: int | None = None,
+    choose: Callable[[DataFrame], DataFrame] = lambda requests: requests,
 ) -> DataFrame:
     """An event-time report over a request-log stream, revised as late rows arrive.
 
@@ -190,13 +199,14 @@ def request_report_stream(
     partitioned by issue hour (or, for sessions, by a hash bucket of the
     caller). Each batch then recomputes the report for the keys it touched from
     all stored requests of those keys, reading only the touched partitions, and
-    stores the new rows for those keys. Nothing is dropped for lateness.
+    stores the new rows for those keys. Nothing is dropped for lateness. ``choose``
+    picks the requests of a batch that the report is about.
     """
     compute, keys, partition, narrow = REPORTS[report]
     requests_table, report_table = f"{run}/requests", f"{run}/{report}"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("part", partition()), requests_table, batch_id, partition_by=["part"])
+        write_batch(choose(batch).withColumn("part", partition()), requests_table, batch_id, partition_by=["part"])
         stored = spark.read.schema(f"{SEARCH_LOG}, part string, batch string").parquet(requests_table)
         fresh = stored.where(F.col("batch") == f"{batch_id:012d}")
         # At most one value per hour of the log, or per bucket: literals, so the scan skips all other folders.
@@ -229,3 +239,15 @@ trending_query_terms_job = _report_job("trending")
 trending_query_terms_job.__doc__ = "The ten most searched words of every issue hour."
 search_sessions_job = _report_job("sessions")
 search_sessions_job.__doc__ = "Each caller's sessions, split at more than thirty minutes of silence."
+
+
+def failed_search_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per burst of at least three failed searches of one caller, each at most ten
+    minutes after the one before, while requests stream in. Late requests extend or join bursts."""
+    index = searchable_index(spark, tables_dir)
+
+    def failed(requests: DataFrame) -> DataFrame:
+        return failed_requests(index, valid_requests(requests)).select(*requests.columns)
+
+    run = store.new_run_dir(spark, "stream_failed_searches")
+    return request_report_stream(spark, table_path(tables_dir, "search_log"), "failure_bursts", run, choose=failed)
