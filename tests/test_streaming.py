@@ -48,7 +48,7 @@ def test_search_stream_in_batches_with_restart(spark, sf001, log, tmp_path):
     assert got == want
 
 
-@pytest.mark.parametrize("report", ["volume", "delay", "trending", "sessions"])
+@pytest.mark.parametrize("report", ["volume", "delay", "trending", "sessions", "failure_bursts"])
 def test_request_reports_in_batches(spark, log, tmp_path, report):
     parts = split_by_arrival(spark, log, "received_at", 3, str(tmp_path / "parts"))
     source = str(tmp_path / "source")
