@@ -6,23 +6,29 @@ of their nearest centroid. A query probes its nearest lists. There the distance
 summed over blocks of columns, and after each block a hypothesis test abandons the
 candidates whose partial distance already shows that they are too far. The others
 are ranked by their exact inner product.
+
+Growing samples of the table are searched first, whatever their lists. What a query
+finds there tells how near its other results must be at least, so the lists return only
+few rows for each query, however many lists there are.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termweave.llm.vectors import matrix, usable_vectors
+from termweave.llm.vectors import hashed_sample, matrix, usable_vectors
 from termweave.sources.store import materialize
 
 LIST_VECTORS = 1000  # per list, on average
 MOST_LISTS = 1024
 SAMPLE_VECTORS = 20_000  # that the centroids are fitted to, at most
 PROBED = 0.8  # share of the lists that a query probes
-BLOCK_VECTORS, BLOCK_QUERIES = 4096, 1024  # compared by one task at once
+GROWTH = 8  # how many times larger than a sample the next one is
+BLOCK_VECTORS, BLOCK_QUERIES = 8192, 1024  # compared by one task
+TILE_VECTORS, TILE_QUERIES = 1024, 256  # compared at once
 COLUMNS = 16
 DOUBT = 2.1  # how many deviations beyond its expected share a partial distance must be
 
@@ -41,32 +47,43 @@ def _distances(x: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return (x * x).sum(1)[:, None] - 2 * x @ centroids.T + (centroids * centroids).sum(1)
 
 
-def scan(query: np.ndarray, blocks: list[np.ndarray], k: int) -> np.ndarray:
-    """The rows that may be among the ``k`` nearest to a rotated query. ``blocks`` holds
-    the candidates' columns in order, a few at a time."""
-    size, width, at = len(blocks[0]), len(query), 0
-    kept, bound = [np.empty(0, np.int64)], np.inf
-    best = np.empty(0)
-    for start in range(0, size, 512):
-        alive, far, at = np.arange(start, min(size, start + 512)), 0.0, 0
-        for block in blocks:
-            step = block[alive] - query[at : at + block.shape[1]]
-            far = far + np.einsum("ij,ij->i", step, step)
-            at += block.shape[1]
-            near = far <= bound * (at / width * (1 + DOUBT / np.sqrt(at)) ** 2 if at < width else 1 + 1e-9)
-            alive, far = alive[near], far[near]
+def scan(queries: np.ndarray, rows: np.ndarray, bound: np.ndarray, k: int, slack: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs (query, row) that may be among the ``k`` nearest rows of a rotated query.
+
+    ``bound`` is the squared distance beyond which each query needs no row. ``slack``
+    is the rounding error that a squared distance may have.
+    """
+    width = queries.shape[1]
+    best, kept = np.full((len(queries), k), np.inf), [(np.empty(0, np.int64), np.empty(0, np.int64))]
+    for start in range(0, len(rows), TILE_VECTORS):
+        alive = np.arange(start, min(len(rows), start + TILE_VECTORS))
+        far = np.zeros((len(queries), len(alive)))
+        for at in range(0, width, COLUMNS):
+            seen = min(width, at + COLUMNS)
+            far += _distances(queries[:, at:seen], rows[alive, at:seen])
+            doubt = seen / width * (1 + DOUBT / np.sqrt(seen)) ** 2 if seen < width else 1.0
+            far[far > (bound * doubt + slack)[:, None]] = np.inf
+            wanted = np.isfinite(far).any(0)
+            alive, far = alive[wanted], far[:, wanted]
             if not len(alive):
                 break
-        kept.append(alive)
-        if len(alive):
-            best = np.sort(np.concatenate([best, far]))[:k]
-            bound = best[-1] if len(best) == k else np.inf
-    return np.concatenate(kept)
+        query, row = np.nonzero(np.isfinite(far))
+        kept.append((query, alive[row]))
+        best = np.partition(np.hstack([best, far]), k - 1, axis=1)[:, :k]
+        bound = np.minimum(bound, best[:, -1])
+    query, row = (np.concatenate(part) for part in zip(*kept))
+    return query, row
+
+
+def _products(x: np.ndarray, y: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """The inner products of the rows ``x[i]`` and ``y[j]``, in pieces of bounded size."""
+    pieces = [(x[i[at : at + 65536]] * y[j[at : at + 65536]]).sum(1) for at in range(0, len(i), 65536)]
+    return np.concatenate([np.empty(0), *pieces])
 
 
 def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int = 20, probed: float = PROBED) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: for each row of ``queries`` the ``k`` rows of
-    ``rows`` with the largest inner product that the probed lists hold.
+    ``rows`` with the largest inner product that the probed lists and the samples hold.
 
     Both tables have ``vec_id`` and ``embedding``. ``score`` is the inner product of the
     original vectors in double precision, ties go to the smaller vec_id, and a query
@@ -74,10 +91,11 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int = 20, probed: fl
     all there are. Vectors that cannot be compared (see ``usable_vectors``) take no part
     on either side. Repeated rows count once; other columns are ignored.
     """
+    spark = rows.sparkSession
     vectors = materialize(usable_vectors(rows).dropDuplicates(["vec_id"]))
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
     total, longest = vectors.agg(F.count("*"), F.max(length)).first()
-    sample = matrix(vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_VECTORS).select("embedding").toArrow()[0])
+    sample = matrix(hashed_sample(vectors, total, SAMPLE_VECTORS).select("embedding").toArrow()[0])
     width = (sample.shape[1] if total else 1) + 1
     turn = np.linalg.qr(np.random.default_rng(5).normal(size=(width, width)))[0]
     most = (longest or 1.0) ** 2
@@ -106,41 +124,69 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int = 20, probed: fl
         enough = (np.cumsum(held[order], 1) <= k).sum(1) + 1
         return pa.array([o[: max(int(np.ceil(probed * len(o))), n)] for o, n in zip(order, enough)], pa.list_(pa.int32()))
 
-    asked = materialize(usable_vectors(queries).dropDuplicates(["vec_id"]).select("*", F.explode(probed_lists("embedding")).alias("list")))
-    blocks = dealt.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"))
-    turns = asked.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("turns"))
-    shape = blocks.join(turns, "list")
-
-    def every(n: str):
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-
-    share = F.xxhash64("vec_id")
-    candidates = dealt.join(shape, "list").select("list", F.pmod(share, "blocks").alias("block"), every("turns").alias("turn"), F.lit(False).alias("asks"), "vec_id", "embedding")
-    askers = asked.join(shape, "list").select("list", every("blocks").alias("block"), F.pmod(share, "turns").alias("turn"), F.lit(True).alias("asks"), "vec_id", "embedding")
-
     def search(part: pa.Table) -> pa.Table:
         asks, ids, x = part["asks"].to_numpy(), part["vec_id"].to_numpy(), matrix(part["embedding"])
-        own, found = ids[~asks], x[~asks]
-        order = np.argsort(own)
-        own, found = own[order], found[order]
+        own, found, asked_ids, asked_for = ids[~asks], x[~asks], ids[asks], x[asks]
         rotated = turned(found)
-        columns = [np.ascontiguousarray(rotated[:, i : i + COLUMNS]) for i in range(0, width, COLUMNS)]
-        out: list[list[np.ndarray]] = [[ids[:0]], [ids[:0]], [np.empty(0)]]
-        for query_id, query, asked_for in zip(ids[asks], x[asks], turned(x[asks], query=True)):
-            near = scan(asked_for, columns, k + 1) if len(own) else own[:0].astype(np.int64)
-            near = near[own[near] != query_id]
-            score = (found[near] * query).sum(1)
-            best = np.lexsort((own[near], -score))[:k]
-            for column, values in zip(out, (np.full(len(best), query_id), own[near][best], score[best])):
-                column.append(values)
+        bound = (asked_for * asked_for).sum(1) + most - 2 * part["least"].to_numpy()[asks]
+        out = [(asked_ids[:0], own[:0], np.empty(0))]
+        for at in range(0, len(asked_ids), TILE_QUERIES):
+            tile = slice(at, at + TILE_QUERIES)
+            query, row = scan(turned(asked_for[tile], query=True), rotated, bound[tile], k + 1, 1e-9 * most)
+            other = own[row] != asked_ids[tile][query]
+            query, row = query[other], row[other]
+            score = _products(found, asked_for[tile], row, query)
+            order = np.lexsort((own[row], -score, query))
+            query, row, score = query[order], row[order], score[order]
+            first = np.arange(len(query)) - np.searchsorted(query, query) < k
+            out.append((asked_ids[tile][query[first]], own[row[first]], score[first]))
         kind = part["vec_id"].type
-        query_ids, vec_ids, scores = map(np.concatenate, out)
+        query_ids, vec_ids, scores = map(np.concatenate, zip(*out))
         return pa.table({"query_id": pa.array(query_ids, kind), "vec_id": pa.array(vec_ids, kind), "score": pa.array(scores)})
 
     kind = rows.schema["vec_id"].dataType.simpleString()
-    hits = candidates.unionByName(askers).groupBy("list", "block", "turn").applyInArrow(search, f"query_id {kind}, vec_id {kind}, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    def every(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+
+    def found_in(held: DataFrame, asked: DataFrame) -> DataFrame:
+        """What the rows of ``asked`` find in each ``list`` of ``held``, compared in ``blocks`` times ``turns`` groups."""
+        share = F.xxhash64("vec_id")
+        candidates = held.select("list", F.pmod(share, "blocks").alias("block"), every("turns").alias("turn"), F.lit(False).alias("asks"), "vec_id", "embedding", F.lit(0.0).alias("least"))
+        askers = asked.select("list", every("blocks").alias("block"), F.pmod(share, "turns").alias("turn"), F.lit(True).alias("asks"), "vec_id", "embedding", "least")
+        return candidates.unionByName(askers).groupBy("list", "block", "turn").applyInArrow(search, f"query_id {kind}, vec_id {kind}, score double")
+
+    def ranked(hits: DataFrame) -> DataFrame:
+        return hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    def groups(n: int, size: int) -> Column:
+        return F.lit(max(1, -(-n // size))).cast("long")
+
+    asked = materialize(usable_vectors(queries).dropDuplicates(["vec_id"]).withColumn("lists", probed_lists("embedding")))
+    turns = groups(asked.count(), BLOCK_QUERIES)
+    step = GROWTH
+    while total > step * BLOCK_VECTORS:
+        step *= GROWTH
+
+    # Each sample adds rows to those before it. A query's k-th score so far is one that its k-th result reaches at least.
+    hits, left = spark.createDataFrame([], f"query_id {kind}, rank int, vec_id {kind}, score double"), dealt
+    while True:
+        reached = hits.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
+        asking = asked.join(reached, "vec_id", "left").withColumn("least", F.coalesce("score", F.lit(float("-inf")))).drop("score")
+        if step == 1:
+            break
+        drawn = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(step)) == 0
+        shape = {"list": F.lit(0), "blocks": groups(total // step, BLOCK_VECTORS), "turns": turns}
+        found = found_in(left.where(drawn).withColumns(shape), asking.withColumns(shape))
+        hits = materialize(ranked(hits.unionByName(found, allowMissingColumns=True)))
+        left, step = left.where(~drawn), step // GROWTH
+
+    asking = asking.withColumn("list", F.explode("lists"))
+    blocks = left.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"))
+    shape = blocks.join(asking.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("turns")), "list")
+    found = found_in(left.join(shape, "list"), asking.join(shape, "list"))
+    return ranked(hits.unionByName(found, allowMissingColumns=True))
 
 
 def nearest_embeddings_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,6 +20,14 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     return vectors.where(F.size("embedding") == (lengths["n"] if lengths else 0))
 
 
+def hashed_sample(vectors: DataFrame, total: int, n: int) -> DataFrame:
+    """At most ``n`` of the ``total`` vectors, chosen by a hash of vec_id. Only about twice
+    as many reach the task that orders them, whatever the number of partitions."""
+    chosen = F.xxhash64("vec_id")
+    few = vectors.where(F.pmod(chosen, F.lit(max(1, total // (2 * n)))) == 0)
+    return few.orderBy(chosen, "vec_id").limit(n)
+
+
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long vectors as the rows of a matrix."""
     if isinstance(column, pa.ChunkedArray):

@@ -83,6 +83,23 @@ def test_nearest_vectors_have_high_recall_and_exact_scores(frame):
     assert found.query_id.nunique() == 80 and hits >= 0.9 * 800
 
 
+def test_several_samples_and_lists_give_full_rankings(frame, monkeypatch):
+    monkeypatch.setattr(nearest_vectors, "BLOCK_VECTORS", 50)
+    monkeypatch.setattr(nearest_vectors, "LIST_VECTORS", 100)
+    rows, x = vectors(3000)
+    x[1000:2000] = x[7]  # a third of the rows are equal
+    rows[1000:2000] = [(i, x[7].tolist(), 0) for i in range(1000, 2000)]
+    table = frame(rows, VECTORS)
+    found = nearest_vectors.nearest_vectors(table, table.where("vec_id % 40 = 0"), k=10, probed=1.0).toPandas()
+    for query, own in found.groupby("query_id"):
+        scores = (x * x[query]).sum(1)
+        scores[query] = -np.inf
+        own = own.sort_values("rank")
+        assert list(own["rank"]) == list(range(1, 11))
+        assert np.allclose(own.score, np.sort(scores)[::-1][:10], atol=1e-12)
+    assert found.query_id.nunique() == 75
+
+
 def test_few_or_no_vectors(frame, spark):
     few = frame(vectors(12)[0], VECTORS)
     assert nearest_vectors.nearest_vectors(few, few, k=20).count() == 12 * 11
