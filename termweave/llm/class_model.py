@@ -1,9 +1,10 @@
 """Language-model scoring by a class-based bigram model over Brown classes.
 
-The most frequent words are assigned to classes by exchange clustering: each word
-moves to the class where the class bigrams of the corpus tell most about each
-other, until few words move. Further frequent words join the class that their
-preceding words point to; all others share one class. A text's probability is the
+Exchange clustering assigns words to classes: each word moves to the class where the
+class bigrams of the corpus tell most about each other. The most frequent words move
+one by one, until few do. Then all others move together in rounds, by the classes of
+the words before and after them, which Spark counts. Words seen once share a class of
+their own: they show where new words stand. A text's probability is the
 product of class transitions and word emissions. Counts come from all training
 texts; only the counts of a bounded number of words are held in memory at once.
 """
@@ -23,9 +24,10 @@ from termweave.llm.words import Tally, hash_words
 from termweave.sources.store import materialize
 
 CLASSES = 32
-CLUSTERED_WORDS = 1000  # placed by exchange clustering, from the counts of all their bigrams
-CLASSED_WORDS = 32_000  # placed by the classes of the words before them
-HELD_WORDS = 400_000  # whose counts every scoring task holds, 8 MB; the others' are joined
+SIDES = CLASSES + 1  # with the class of rare and new words
+SINGLE_MOVES = 1000  # words that move one by one, from the counts of all their bigrams
+JOINT_ROUNDS = 2  # in which the other words move
+HELD_WORDS = 400_000  # whose counts and classes every task holds, 10 MB; rarer words' counts are joined
 END = np.uint64(0xE5D0F7E3C1B2A495)  # the token after each text
 
 
@@ -92,6 +94,40 @@ def exchange_clusters(bigrams: np.ndarray, classes: int, rounds: int = 12) -> np
     return own
 
 
+def _class_pairs(own: np.ndarray) -> np.ndarray:
+    """A number for each token's class and the one before it. Texts end with END, so the last token also precedes the first."""
+    return (np.roll(own, 1) * SIDES + own).astype(np.uint64)
+
+
+def _move_together(docs: DataFrame, held: np.ndarray, held_class: np.ndarray, moving: np.ndarray) -> pa.Table:
+    """``(word, class)``: the best class of each ``moving`` word, while all others stay where they are."""
+    first_word = SIDES * SIDES  # smaller keys are pairs of classes
+
+    def contexts(tokens: np.ndarray) -> np.ndarray:
+        at = _place(tokens, held)
+        own, free = np.append(held_class, CLASSES)[at], moving[at]
+        before, after = (at * 2 * SIDES + np.roll(own, 1))[free], (at * 2 * SIDES + SIDES + np.roll(own, -1))[free]
+        return np.concatenate([_class_pairs(own), (np.concatenate([before, after]) + first_word).astype(np.uint64)])
+
+    counts = materialize(_tallied(docs, contexts))
+    pair, times = _columns(counts.where(F.col("key") < first_word))
+    seen = np.zeros(SIDES * SIDES)
+    seen[pair.astype(np.int64)] = times
+    seen = seen.reshape(SIDES, SIDES)
+    expected = np.outer(seen.sum(1), seen.sum(0)) / max(seen.sum(), 1)
+    pull = np.log((seen + 1) / (expected + 1))
+    gains = np.concatenate([pull[:, :CLASSES], pull[:CLASSES].T])  # of each class, by the class before and the class after
+
+    def choose(part: pa.Table) -> pa.Table:
+        key = part["key"].to_numpy() - first_word
+        word, place = np.unique(key // (2 * SIDES), return_inverse=True)
+        near = np.bincount(place * 2 * SIDES + key % (2 * SIDES), part["n"].to_numpy(), len(word) * 2 * SIDES)
+        return pa.table({"word": word, "class": (near.reshape(len(word), -1) @ gains).argmax(1)})
+
+    bucket = F.expr(f"pmod((key - {first_word}) div {2 * SIDES}, 64)")
+    return counts.where(F.col("key") >= first_word).groupBy(bucket.alias("bucket")).applyInArrow(choose, "word long, class long").toArrow()
+
+
 @dataclass
 class ClassModel:
     """Word counts and smoothed class probabilities, as logarithms to base 10."""
@@ -115,11 +151,14 @@ def train_class_model(docs: DataFrame) -> ClassModel:
     total, distinct, once, twice = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
     ).first()
-    words, n = _columns(counts.orderBy(F.desc("n"), "key").limit(HELD_WORDS))
+    often = counts
+    if distinct > 2 * HELD_WORDS:  # about twice the words that are kept reach the task that orders them
+        often = counts.where(F.col("n") >= counts.agg(F.percentile_approx("n", 1 - 2 * HELD_WORDS / distinct, 100_000)).first()[0])
+    words, n = _columns(often.orderBy(F.desc("n"), "key").limit(HELD_WORDS))
     if not len(words):
         words, n = np.array([END]), np.zeros(1, np.int64)
 
-    core = np.sort(words[:CLUSTERED_WORDS])
+    core = np.sort(words[:SINGLE_MOVES])
     size = len(core)
 
     def pairs(tokens: np.ndarray) -> np.ndarray:
@@ -134,36 +173,23 @@ def train_class_model(docs: DataFrame) -> ClassModel:
     core_class = np.empty(size, np.int64)
     core_class[ranked] = exchange_clusters(bigrams.reshape(size, size)[np.ix_(ranked, ranked)], CLASSES)
 
-    further = np.sort(words[size:CLASSED_WORDS])
-
-    def contexts(tokens: np.ndarray) -> np.ndarray:
-        word, before = _place(tokens[1:], further) if len(further) else np.zeros(0, np.int64), _place(tokens[:-1], core)
-        both = (word < len(further)) & (before < size) if len(further) else np.zeros(0, bool)
-        return (word[both] * CLASSES + core_class[before[: len(both)][both]]).astype(np.uint64)
-
-    pair, times = _columns(_tallied(docs, contexts))
-    context = np.zeros(len(further) * CLASSES)
-    context[pair.astype(np.int64)] = times
-    member = np.eye(CLASSES)[core_class]
-    links = member.T @ bigrams.reshape(size, size) @ member + 0.1
-    pull = np.log(links / links.sum(0))  # how much likelier a class makes its words than others, by the class before
-    further_class = (context.reshape(-1, CLASSES) @ pull).argmax(1)
-
     order = np.argsort(words)
     held, held_counts = words[order], n[order]
     held_class = np.full(len(held), CLASSES)
     held_class[_place(core, held)] = core_class
-    held_class[_place(further, held)] = further_class
+    moving = np.append((held_class == CLASSES) & (held_counts > 1), False)
+    for _ in range(JOINT_ROUNDS if moving.any() else 0):
+        moved = _move_together(docs, held, held_class, moving)
+        held_class[moved.column(0).to_numpy()] = moved.column(1).to_numpy()
 
     def moves(tokens: np.ndarray) -> np.ndarray:
-        own = np.append(held_class, CLASSES)[_place(tokens, held)]
-        return (np.append(CLASSES if not len(own) else own[-1:], own[:-1])[: len(own)] * (CLASSES + 1) + own).astype(np.uint64)
+        return _class_pairs(np.append(held_class, CLASSES)[_place(tokens, held)])
 
     pair, times = _columns(_tallied(docs, moves))
-    seen = np.zeros((CLASSES + 1) ** 2)
+    seen = np.zeros(SIDES * SIDES)
     seen[pair.astype(np.int64)] = times
-    seen = seen.reshape(CLASSES + 1, CLASSES + 1)
-    overall = (seen.sum(0) + 1) / (seen.sum() + CLASSES + 1)
+    seen = seen.reshape(SIDES, SIDES)
+    overall = (seen.sum(0) + 1) / (seen.sum() + SIDES)
     transition = np.log10((seen + 10 * overall) / (seen.sum(1, keepdims=True) + 10))
 
     classed = held_class < CLASSES

@@ -5,11 +5,13 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from termweave.llm import byte_pairs, class_model, line_dedup, packing, quality_model, similar_texts
+from termweave.llm.words import hash_words
 
 SCHEMA = "doc_id long, text string, source string, extra string, size int, n int"
 
@@ -127,6 +129,24 @@ def test_exchange_finds_words_that_follow_each_other():
     assert len(set(own[::2])) == len(set(own[1::2])) == 1 and own[0] != own[1]
 
 
+def test_words_beyond_the_single_moves_join_classes_by_their_neighbours(frame, monkeypatch):
+    monkeypatch.setattr(class_model, "SINGLE_MOVES", 20)
+    rng = np.random.default_rng(4)
+    things, deeds = [f"thing{i}" for i in range(150)], [f"deed{i}" for i in range(150)]
+    falling = 1 / np.arange(3, 153)
+    falling /= falling.sum()
+    pairs = zip(rng.choice(things, 20000, p=falling), rng.choice(deeds, 20000, p=falling))
+    words = [word for pair in pairs for word in pair]
+    model = class_model.train_class_model(frame([(i, " ".join(words[i * 400 : i * 400 + 400])) for i in range(100)], "doc_id long, text string"))
+
+    def classes(group):
+        at = np.searchsorted(model.held, hash_words(pa.array(group))[0])
+        return set(model.held_class[at])
+
+    assert len(model.held) == 301 and class_model.CLASSES not in classes(things + deeds)
+    assert not classes(things) & classes(deeds)
+
+
 def test_quality_is_learned_from_document_labels(frame):
     rng = random.Random(5)
     rows = [(i, prose(rng, 90) + (" $$$ ### &&& WIN" * 20 if i % 3 == 0 else "") + " " + prose(rng, 90), "s", "e", 1, 2) for i in range(240)]
