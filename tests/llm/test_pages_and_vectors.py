@@ -2,6 +2,10 @@
 
 import base64
 import hashlib
+import io
+from datetime import UTC, datetime
+from email.parser import BytesParser
+from http.client import HTTPResponse
 
 import numpy as np
 
@@ -27,6 +31,33 @@ def test_archive_gives_every_record_back(spark, frame, tmp_path):
         assert bytes(own.record) == own.header.encode() + (payload if response else b"") + b"\r\n\r\n"
 
 
+class Received(io.BytesIO):
+    """Bytes that an HTTP client reads as if from a connection."""
+
+    def makefile(self, mode: str) -> io.BytesIO:
+        return self
+
+
+def test_records_are_read_by_other_parsers(spark, frame, tmp_path):
+    pages = frame([(1, "http://a.example/é 1", "<p>é</p>", "x"), (2, None, "<p>é</p>", "x"), (3, "http://a.example/3", None, "x")], PAGES)
+    web_archive.write_archive(pages, str(tmp_path / "archive"), date=datetime(2024, 2, 3, 4, 5, 6, tzinfo=UTC))
+    for row in web_archive.read_archive(spark, str(tmp_path / "archive")).collect():
+        stream = io.BytesIO(bytes(row.record))
+        assert stream.readline() == b"WARC/1.1\r\n"
+        head = b"".join(iter(stream.readline, b"\r\n"))
+        fields = BytesParser().parsebytes(head)
+        assert fields["WARC-Date"] == "2024-02-03T04:05:06Z" and fields["WARC-Target-URI"] and fields["WARC-Record-ID"] == f"<urn:page:{row.page_id}>"
+        block = stream.read(int(fields["Content-Length"]))
+        assert stream.read() == b"\r\n\r\n"
+        response = HTTPResponse(Received(block))
+        response.begin()
+        assert response.status == 200 and response.length == len(row.payload)
+        if fields["WARC-Type"] == "response":
+            assert response.read() == bytes(row.payload)
+        else:
+            assert row.page_id == 2 and fields["WARC-Refers-To"] == "<urn:page:1>" and block.endswith(b"\r\n\r\n")
+
+
 def test_main_text_is_found_with_and_without_telling_names(frame):
     say = "The bridge was closed for the night, and the last tram went back empty. "
     named = f"<nav><a href='/'>Home</a></nav><article><h1>Bridge &amp; tram</h1><p>{say}<br>{say}<p>  Two \n words </p></article><div class='comments'><p>{say}</p></div>"
