@@ -1,9 +1,11 @@
 """Approximate and pairwise queries against brute force over the same data."""
 
 import itertools
+import random
 
 import pytest
 
+from termweave.operators.similarity import prefix_candidates
 from termweave.plans import corpus_reports, similarity, sketches
 from termweave.plans.indexing import corpus
 
@@ -36,6 +38,20 @@ def test_near_duplicate_pairs_exact(spark, sf001, exact):
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
 
 
+def test_near_duplicate_candidates_are_few_and_miss_no_pair(spark):
+    """Made-up term sets over few terms, so that many share a rare term; some are changed copies."""
+    rng = random.Random(31)
+    sets = {f"d{i:03}": set(rng.sample(range(300), rng.randint(1, 90))) for i in range(300)}
+    for i in range(0, 300, 10):
+        copy = sorted(sets[f"d{i:03}"])
+        sets[f"d{i + 1:03}"] = set(rng.sample(copy, len(copy) - len(copy) // rng.choice([5, 8, 20]))) | {300 + i for _ in range(i % 3)}
+    reps = spark.createDataFrame([(d, [str(t) for t in sorted(s)], len(s)) for d, s in sets.items()], "rep string, terms array<string>, size bigint")
+    found = {(r.a, r.b) for r in prefix_candidates(reps).collect()}
+    want = {pair for pair, jaccard in brute_pairs(sets).items() if jaccard < 1}
+    assert len(want) > 15 and want <= found
+    assert len(found) < 2000  # 45,000 pairs in all
+
+
 def test_near_duplicate_pairs_approx(spark, sf001, exact):
     got = {(r.doc_a, r.doc_b): r.jaccard_estimate for r in similarity.near_duplicate_pairs_approx_job(spark, sf001).collect()}
     want = brute_pairs(exact[0])
