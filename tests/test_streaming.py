@@ -1,6 +1,7 @@
 """Streaming jobs give the batch result however the input is split into batches,
 and a restart from the checkpoint applies no row twice."""
 
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from compare import rows_of_spark
 from termweave.plans import changes, indexing, request_windows, requests, searching
 from termweave.sources import store
-from termweave.sources.tables import read_table
+from termweave.sources.tables import SEARCH_LOG, read_table
 from termweave.streaming import common, jobs
 
 
@@ -136,3 +137,13 @@ def test_applying_changes_and_requests_again_changes_nothing(spark, sf001, log):
     table = f"{store.new_run_dir(spark, 'test_twice')}/requests"
     once = rows_of_spark(requests.merge_requests(spark, log, table))
     assert rows_of_spark(requests.merge_requests(spark, log, table)) == once
+
+
+def test_stored_requests_do_not_take_a_file_per_hour(spark, tables, tmp_path):
+    """Made-up requests, one in every hour of three days."""
+    start = datetime(2026, 3, 1)
+    rows = [(i, f"u{i % 5}", start + timedelta(hours=i), start + timedelta(hours=i, seconds=2), "a b", 5) for i in range(72)]
+    folder = tables("search_log", rows, SEARCH_LOG)
+    report = jobs.request_report_stream(spark, f"{folder}/search_log.parquet", "delay", str(tmp_path / "run"))
+    assert report.count() == 72
+    assert len(list((tmp_path / "run/requests").rglob("*.parquet"))) <= 3 * jobs.FILES_PER_PART
