@@ -64,16 +64,6 @@ def with_question_id(questions: DataFrame) -> DataFrame:
     return questions.withColumn("qa", F.xxhash64("qkey")).withColumn("qb", F.xxhash64(F.lit(1), "qkey"))
 
 
-def question_scores(index: DataFrame, questions: DataFrame) -> DataFrame:
-    """``(qa, qb, doc_id, score)`` for many questions, each a space-joined word list.
-
-    A repeated word appears once per repeat and so adds its weight again.
-    """
-    words = with_question_id(questions).select(*QUESTION_ID, F.explode(F.split("qkey", " ", -1)).alias("term"))
-    matches = words.join(index.select("term", "doc_id", "weight"), "term")
-    return relevance_score(matches, keys=tuple(QUESTION_ID))
-
-
 # Questions asking for at most this many results are ranked with a literal
 # per-group limit, which Spark applies inside every partition before the shuffle.
 LITERAL_LIMIT = 100
