@@ -33,6 +33,15 @@ def test_latest_change_before_each_event(history, slice_seconds):
     assert got == want
 
 
+def test_events_are_neither_sorted_with_the_changes_nor_lost_without_a_key(history):
+    events, _, event_rows, change_rows = history
+    keyless = event_rows.withColumn("key", F.lit(None).cast("string"))
+    found = histories.latest_before(event_rows.union(keyless), change_rows, "key", "at", ["start", "change"])
+    assert found.count() == 2 * len(events)
+    above_events = histories.latest_before(event_rows, change_rows, "key", "at", ["start", "change"])._jdf.queryExecution().optimizedPlan().toString()
+    assert above_events.count("Window") == 1  # over the slices of changes only
+
+
 @pytest.mark.parametrize("slice_seconds", [30, 86_400])
 def test_events_between_two_times_meet_once(history, slice_seconds):
     events, changes, event_rows, change_rows = history
