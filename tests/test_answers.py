@@ -14,3 +14,10 @@ def test_answers_keep_columns_of_their_requests(spark):
     requests = spark.createDataFrame([(1, "a", 5, "noon"), (2, "a", 1, None)], "request_id long, qkey string, k int, time string")
     found = answer_requests(spark.createDataFrame(*INDEX), requests, keep=("time",)).orderBy("request_id", "rank")
     assert [tuple(r) for r in found.collect()] == [(1, "noon", 1, "x", 2.0), (1, "noon", 2, "y", 1.0), (2, None, 1, "x", 2.0)]
+
+
+def test_result_details_are_not_stored_a_second_time(spark, tables):
+    tables("corpus_files", [("/p/x", False, 3, None, "a b"), ("/q/x", False, 1, None, "a")], CORPUS_FILES)
+    found = search_result_details_job(spark, tables("search_log", LOG, SEARCH_LOG))
+    assert [tuple(r) for r in found.select("request_id", "paths", "bytes").orderBy("request_id").collect()] == [(i, ["/p/x", "/q/x"], 4) for i in (1, 2)]
+    assert not store.path_exists(spark, f"{store.work_root(spark)}/termweave/result_details")
