@@ -16,6 +16,19 @@ def test_answers_keep_columns_of_their_requests(spark):
     assert [tuple(r) for r in found.collect()] == [(1, "noon", 1, "x", 2.0), (1, "noon", 2, "y", 1.0), (2, None, 1, "x", 2.0)]
 
 
+def test_streamed_requests_are_answered_with_adaptive_execution(spark, tables, tmp_path, monkeypatch):
+    folder, adaptive = tables("search_log", LOG, SEARCH_LOG), []
+
+    def answer(index, requests):
+        adaptive.append(requests.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        return answer_requests(index, requests)
+
+    monkeypatch.setattr(jobs, "answer_requests", answer)
+    found = jobs.search_stream(spark, f"{folder}/search_log.parquet", spark.createDataFrame(*INDEX), str(tmp_path / "run"))
+    assert sorted((r.request_id, r["rank"], r.doc_id) for r in found.collect()) == [(1, 1, "x"), (1, 2, "y"), (2, 1, "x")]
+    assert adaptive == ["true"]
+
+
 def test_result_details_are_not_stored_a_second_time(spark, tables):
     tables("corpus_files", [("/p/x", False, 3, None, "a b"), ("/q/x", False, 1, None, "a")], CORPUS_FILES)
     found = search_result_details_job(spark, tables("search_log", LOG, SEARCH_LOG))
