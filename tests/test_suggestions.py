@@ -1,5 +1,6 @@
 """Related documents and word corrections on small hand-made rows."""
 
+from termweave.plans import index_checks
 from termweave.plans.index_checks import lookup_latency, search_result_drift
 from termweave.plans.suggestions import related_documents, word_corrections
 
@@ -40,3 +41,14 @@ def test_lookups_are_timed_per_posting_length(spark, tmp_path):
     timed = lookup_latency(spark.read.parquet(str(tmp_path / "index")), repeats=1).collect()
     assert [(r.term, r.postings, r.files) for r in timed] == [("common", 8, 1), ("rare", 1, 1)]
     assert all(r.milliseconds > 0 for r in timed)
+
+
+def test_drift_ranks_a_question_once_per_index_whatever_its_ks(spark, monkeypatch):
+    old = spark.createDataFrame([("a", "x", 2.0), ("a", "y", 1.0), ("a", "z", 0.5)], INDEX)
+    new = old.where("doc_id <> 'y'")
+    asked = spark.createDataFrame([(k, "a", k) for k in (1, 2, 3)], "request_id bigint, qkey string, k int")
+    ranked, best_documents = [], index_checks.best_documents
+    monkeypatch.setattr(index_checks, "best_documents", lambda index, questions, keys: ranked.append(questions.count()) or best_documents(index, questions, keys))
+    found = sorted(map(tuple, search_result_drift(old, new, asked).collect()))
+    assert found == [(1, 1, 1, 1, 0, 0, False), (2, 2, 2, 1, 1, 1, False), (3, 3, 2, 2, 1, 0, False)]
+    assert ranked == [1, 1]
