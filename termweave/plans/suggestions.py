@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termweave.operators.scoring import relevance_score, rounded
+from termweave.operators.ranking import best_documents
+from termweave.operators.scoring import rounded
 from termweave.operators.weighting import doc_frequency
 from termweave.plans.indexing import searchable_index
 from termweave.plans.search_reports import searched_words
@@ -43,14 +44,8 @@ def related_documents(index: DataFrame, n: int = RELATED) -> DataFrame:
     document more than asked for is kept per set, as a document may find itself.
     """
     documents = store.materialize(keyword_sets(index))
-    words = documents.dropDuplicates(SET_ID).select(*SET_ID, F.explode("keywords").alias("term"))
-    scores = relevance_score(words.join(index, "term"), keys=tuple(SET_ID))
-    best = Window.partitionBy(*SET_ID).orderBy(F.desc("score"), F.asc("related_id"))
-    answers = (
-        scores.select(*SET_ID, F.col("doc_id").alias("related_id"), rounded("score").alias("score"))
-        .withColumn("_r", F.row_number().over(best))
-        .where(F.col("_r") <= n + 1)
-    )
+    sets = documents.dropDuplicates(SET_ID).select(*SET_ID, F.col("keywords").alias("words"), F.lit(n + 1).alias("k"))
+    answers = best_documents(index, sets, SET_ID).select(*SET_ID, F.col("doc_id").alias("related_id"), "score", F.col("rank").alias("_r"))
     others = documents.drop("keywords").join(answers, SET_ID).where(F.col("doc_id") != F.col("related_id"))
     position = F.row_number().over(Window.partitionBy("doc_id").orderBy("_r"))
     return (

@@ -1,6 +1,6 @@
 """Related documents and word corrections on small hand-made rows."""
 
-from termweave.plans import index_checks
+from termweave.plans import index_checks, suggestions
 from termweave.plans.index_checks import lookup_latency, search_result_drift
 from termweave.plans.suggestions import related_documents, word_corrections
 
@@ -52,3 +52,11 @@ def test_drift_ranks_a_question_once_per_index_whatever_its_ks(spark, monkeypatc
     found = sorted(map(tuple, search_result_drift(old, new, asked).collect()))
     assert found == [(1, 1, 1, 1, 0, 0, False), (2, 2, 2, 1, 1, 1, False), (3, 3, 2, 2, 1, 0, False)]
     assert ranked == [1, 1]
+
+
+def test_related_documents_are_ranked_once_per_keyword_set(spark, monkeypatch):
+    rows = [("a", d, 1.0) for d in ("x", "y", "z")] + [("b", "x", 2.0), ("b", "y", 2.0)]
+    asked, best_documents = [], suggestions.best_documents
+    monkeypatch.setattr(suggestions, "best_documents", lambda index, sets, keys: asked.extend(sets.collect()) or best_documents(index, sets, keys))
+    assert related_documents(spark.createDataFrame(rows, INDEX), n=2).count() == 6
+    assert sorted((r.words, r.k) for r in asked) == [(["a"], 3), (["a", "b"], 3)]
