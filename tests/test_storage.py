@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from compare import rows_of_spark
+from termweave.operators import weighting
 from termweave.plans import changes, indexing
 from termweave.sources import buckets, store
 from termweave.sources.corpus import corpus_documents
@@ -89,3 +90,16 @@ def test_a_change_writes_only_the_buckets_of_its_document(spark, tmp_path):
         first = now
     unchanged = changes.incremental_index_update(spark, table, files, steps[-1], steps[-1])
     assert folders() == first and unchanged.count() > 0
+
+
+def test_postings_are_sent_once_to_get_their_order_and_weights(spark, monkeypatch):
+    monkeypatch.setattr(weighting, "LONG_LIST", 100)
+    rows = spark.range(900).select(F.explode(F.array(F.lit("all"), F.concat(F.lit("w"), F.col("id") % 60), F.concat(F.lit("x"), "id"))).alias("term"), "id")
+    tf = rows.select("term", F.col("id").alias("doc_id"), (1 + F.col("id") % 3).cast("double").alias("tf"))
+    n_docs = spark.range(1).select(F.lit(900).alias("n_docs"))
+    found = weighting.weights(tf, n_docs, in_order=True)
+    assert rows_of_spark(found) == rows_of_spark(weighting.weights(tf, n_docs))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1 and "SortMergeJoin" not in plan
+    places = found.select(F.spark_partition_id().alias("task"), F.monotonically_increasing_id().alias("row"), "term", "doc_id").collect()
+    assert [(r.term, r.doc_id) for r in sorted(places, key=lambda r: r.row)] == sorted((r.term, r.doc_id) for r in places)
