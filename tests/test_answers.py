@@ -1,5 +1,8 @@
 """Answers of logged requests: what they carry, and how they are stored. All rows are made up."""
 
+from pyspark.sql import functions as F
+
+from termweave.plans import answer_changes
 from termweave.plans.search_reports import search_result_details_job
 from termweave.plans.searching import answer_requests
 from termweave.sources import store
@@ -34,3 +37,15 @@ def test_result_details_are_not_stored_a_second_time(spark, tables):
     found = search_result_details_job(spark, tables("search_log", LOG, SEARCH_LOG))
     assert [tuple(r) for r in found.select("request_id", "paths", "bytes").orderBy("request_id").collect()] == [(i, ["/p/x", "/q/x"], 4) for i in (1, 2)]
     assert not store.path_exists(spark, f"{store.work_root(spark)}/termweave/result_details")
+
+
+def test_only_documents_with_a_change_under_way_are_ranked_for_long_answers(spark, monkeypatch):
+    index = spark.range(300).select(F.lit("a").alias("term"), F.format_string("d%03d", "id").alias("doc_id"), F.lit(1.0).alias("weight"))
+    at = lambda c: F.timestamp_seconds(c).alias(c)
+    requests = spark.createDataFrame([(1, "a", 2, 50), (2, "a", 100_000, 50), (3, "a", 150, 50)], "request_id long, qkey string, k int, issued_at int")
+    changes = spark.createDataFrame([("d001", 7, 40, 60), ("d200", 8, 50, 51), ("d003", 9, 40, 50)], "doc_id string, change_id long, changed_at int, received_at int")
+    asked, answer = [], answer_changes.answer_requests
+    monkeypatch.setattr(answer_changes, "answer_requests", lambda index, requests, keep: asked.append(requests) or answer(index, requests, keep))
+    found = answer_changes.answers_between(index, requests.withColumn("issued_at", at("issued_at")), changes.select("doc_id", "change_id", at("changed_at"), at("received_at")))
+    assert sorted((r.request_id, r["rank"], r.doc_id, r.change_id) for r in found.collect()) == [(1, 2, "d001", 7), (2, 2, "d001", 7), (2, 201, "d200", 8), (3, 2, "d001", 7)]
+    assert [r.request_id for r in asked[0].collect()] == [1]
