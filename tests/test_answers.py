@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from termweave.plans import answer_changes
+from termweave.plans import answer_changes, search_reports
 from termweave.plans.search_reports import search_result_details_job
 from termweave.plans.searching import answer_requests
 from termweave.sources import store
@@ -49,3 +49,11 @@ def test_only_documents_with_a_change_under_way_are_ranked_for_long_answers(spar
     found = answer_changes.answers_between(index, requests.withColumn("issued_at", at("issued_at")), changes.select("doc_id", "change_id", at("changed_at"), at("received_at")))
     assert sorted((r.request_id, r["rank"], r.doc_id, r.change_id) for r in found.collect()) == [(1, 2, "d001", 7), (2, 2, "d001", 7), (2, 201, "d200", 8), (3, 2, "d001", 7)]
     assert [r.request_id for r in asked[0].collect()] == [1]
+
+
+def test_evaluation_reads_only_postings_of_judged_queries(spark, monkeypatch):
+    read, answer = [], search_reports.answer_requests
+    monkeypatch.setattr(search_reports, "answer_requests", lambda index, requests: read.append(index) or answer(index, requests))
+    judgments = spark.createDataFrame([("A", "x", 3)], "query string, doc_name string, grade int")
+    search_reports.search_evaluation(spark.createDataFrame([("a", "x", 2.0), ("b", "y", 1.0)], INDEX[1]), judgments)
+    assert [r.term for r in read[0].collect()] == ["a"]
